@@ -6,6 +6,9 @@ table writes the new rows into the slot not in use and only then points the
 catalog at it, so the old rows stay readable until the new ones are in place,
 and a job may rewrite a table from its own contents.  A rerun overwrites the
 idle slot, so rows are never added twice.
+
+The slot in use is also recorded next to the slots (``_current``), so a new
+session re-attaches the tables of an existing warehouse folder.
 """
 
 from __future__ import annotations
@@ -42,7 +45,27 @@ class Warehouse:
         return f"{self.database}.{check_name(name)}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(check_name(name), self.database)
+        """Whether ``name`` is a table here, re-attaching it from its folder if needed."""
+        if self.spark.catalog.tableExists(check_name(name), self.database):
+            return True
+        slot = self._recorded_slot(name)
+        if slot is None:
+            return False
+        path = f"{self.root}/{check_name(name)}/{slot}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING parquet LOCATION '{path}'")
+        if self.partition_columns(name):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+        return True
+
+    def _pointer(self, name: str) -> str:
+        return f"{self.root}/{check_name(name)}/_current"
+
+    def _recorded_slot(self, name: str) -> str | None:
+        try:
+            row = self.spark.read.text(self._pointer(name)).first()
+        except Exception:  # no pointer written yet: the table was never created here
+            return None
+        return row["value"] if row and row["value"] in SLOTS else None
 
     def location(self, name: str) -> str | None:
         """Storage folder the catalog entry of ``name`` points at, if registered."""
@@ -69,6 +92,10 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
         if partitioned:
             self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        slot = path.rstrip("/").rsplit("/", 1)[-1]
+        if slot in SLOTS:
+            pointer = self.spark.createDataFrame([(slot,)], "value string").coalesce(1)
+            pointer.write.mode("overwrite").text(self._pointer(name))
 
     def partition_columns(self, name: str) -> list[str]:
         if not self.exists(name):
@@ -101,6 +128,18 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         return self.table(name)
 
+    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> DataFrame:
+        """Write ``df`` into table ``name``, replacing only the partitions it holds."""
+        if not self.exists(name):
+            return self.replace(df, name, partition_by)
+        path = self.location(name)
+        target = self.table(name)
+        (df.select(*target.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(*partition_by).format("parquet").save(path))
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        return self.table(name)
+
     def rewrite(self, name: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the rows of ``name`` with ``transform`` of its current rows."""
         current = self.table(name)
