@@ -156,6 +156,8 @@ class Warehouse:
         return self.table(name)
 
     def table(self, name: str) -> DataFrame:
+        """Rows of table ``name``, re-attached from its folder in a new session."""
+        self.exists(name)
         return self.spark.table(self.qualified(name))
 
     def list_tables(self) -> DataFrame:
