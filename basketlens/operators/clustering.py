@@ -1,24 +1,43 @@
-"""Feature scaling and k-means segmentation with MLlib.
+"""Feature scaling and k-means segmentation.
 
 Features are z-scores with the population deviation (a constant feature maps
-to 0).  Shoppers with equal features are the same point, so k-means runs on
-the distinct feature vectors weighted by how many shoppers share them: the
-same cost function on far fewer points.  That weighted point set is cached
-once and reused by every fit, then released.
+to 0).  Shoppers with equal features are the same point, so clustering works
+on the distinct feature values weighted by how many shoppers share them: the
+same cost function on far fewer points, computed by a grouped aggregate.
+
+On one feature the k-means optimum is exact: optimal clusters are contiguous
+runs of the sorted values, found by dynamic programming over the weighted
+distinct values (Wang and Song, "Ckmeans.1d.dp", The R Journal 3(2), 2011).
+Local search (MLlib's k-means|| and Lloyd iterations) lands well above that
+optimum on such data, so the one-feature jobs use the exact method; it runs in
+one task over the distinct values, whose number is bounded by the feature's
+value range (a purchase count), not by the number of shoppers.  Several
+features use MLlib ``KMeans`` on the per-shopper rows, best of several seeds,
+with the features cached once for all fits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark import cloudpickle
+
+from basketlens.operators import kmeans1d
 from basketlens.operators.filters import filter_event_type
+from basketlens.operators.kmeans1d import optimal_partition_1d
 from basketlens.operators.reports import purchases_per_user
 
+# The exact solver runs inside Spark tasks; shipping it by value lets those
+# tasks run it whether or not this package is installed on the executors.
+cloudpickle.register_pickle_by_value(kmeans1d)
+
 # Business names given to segments by ascending mean purchase count.
 SEGMENT_NAMES = ("gold", "inactive", "new customer", "silver", "platinum")
 
@@ -58,12 +77,14 @@ def weighted_points(df: DataFrame, feature_cols: Sequence[str], key_cols: Sequen
 
 
 def fit_best(points: DataFrame, k: int, restarts: int = RESTARTS, seed: int = SEED,
-             max_iter: int = MAX_ITER) -> KMeansModel:
-    """Best of ``restarts`` weighted k-means fits (lowest training cost)."""
+             max_iter: int = MAX_ITER, weighted: bool = True) -> KMeansModel:
+    """Best of ``restarts`` MLlib k-means fits (lowest training cost)."""
     best = None
     for i in range(restarts):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, weightCol="weight",
-                       featuresCol="features", predictionCol="cluster").fit(points)
+        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="cluster")
+        if weighted:
+            km = km.setWeightCol("weight")
+        model = km.fit(points)
         if best is None or model.summary.trainingCost < best.summary.trainingCost:
             best = model
     return best
@@ -81,36 +102,75 @@ def within_cluster_ss_one(points: DataFrame, feature_cols: Sequence[str]) -> flo
     return float(sum(row[f"sq_{c}"] - row[f"s_{c}"] ** 2 / row["w"] for c in feature_cols))
 
 
+def _one_group(points: DataFrame) -> DataFrame:
+    # All distinct values form one group: their number is bounded by the
+    # feature's value range, not by the number of rows.
+    return points.groupBy(F.lit(0).alias("_all"))
+
+
 def elbow_curve(scaled: DataFrame, feature_cols: Sequence[str] = ("z",), max_k: int = MAX_K,
                 restarts: int = 3, seed: int = SEED) -> DataFrame:
-    """Within-cluster sum of squares for k = 1..max_k: ``k, wcss``.  It does not choose k."""
-    points = weighted_points(scaled, feature_cols).persist()
+    """Within-cluster sum of squares for k = 1..max_k: ``k, wcss``.  It does not choose k.
+
+    One feature: the exact optimum for every k.  Several features: the best of
+    ``restarts`` MLlib fits, over the cached per-row feature vectors.
+    """
+    cols = list(feature_cols)
+    if len(cols) == 1:
+        col = cols[0]
+        hist = scaled.groupBy(col).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+        def sweep(pdf: pd.DataFrame) -> pd.DataFrame:
+            pdf = pdf.sort_values(col)
+            x, w = pdf[col].to_numpy(float), pdf["weight"].to_numpy(float)
+            costs = [optimal_partition_1d(x, w, k)[1] for k in range(1, max_k + 1)]
+            return pd.DataFrame({"k": np.arange(1, max_k + 1, dtype=np.int32), "wcss": costs})
+
+        return _one_group(hist.select(col, "weight")).applyInPandas(sweep, "k int, wcss double")
+    features = VectorAssembler(inputCols=cols, outputCol="features").transform(scaled).select("features").persist()
     try:
-        curve = [(1, round(max(within_cluster_ss_one(points, feature_cols), 0.0), DIGITS))]
+        curve = [(1, float(within_cluster_ss_one(scaled.select(*cols).withColumn("weight", F.lit(1.0)), cols)))]
         for k in range(2, max_k + 1):
-            cost = fit_best(points, k, restarts, seed).summary.trainingCost
-            curve.append((k, round(max(cost, 0.0), DIGITS)))
+            curve.append((k, float(fit_best(features, k, restarts, seed, weighted=False).summary.trainingCost)))
     finally:
-        points.unpersist()
+        features.unpersist()
     return scaled.sparkSession.createDataFrame(curve, "k int, wcss double")
 
 
+def optimal_labels_1d(df: DataFrame, feature: str, key_cols: Sequence[str], k: int) -> DataFrame:
+    """``key_cols`` and ``cluster`` of every distinct value, from the exact 1-D k-means."""
+    keys = list(key_cols)
+    hist = df.groupBy(*keys, feature).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    key_schema = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in keys)
+
+    def label(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(feature)
+        labels, _ = optimal_partition_1d(pdf[feature].to_numpy(float), pdf["weight"].to_numpy(float), k)
+        out = pdf[keys].copy()
+        out["cluster"] = labels.astype(np.int32)
+        return out
+
+    return _one_group(hist.select(*keys, feature, "weight")).applyInPandas(label, f"{key_schema}, cluster int")
+
+
 def assign_clusters(df: DataFrame, feature_cols: Sequence[str], key_cols: Sequence[str],
                     k: int = SEGMENTS, restarts: int = RESTARTS, seed: int = SEED) -> DataFrame:
-    """Add ``cluster`` to every row from the best of ``restarts`` k-means fits.
+    """Add ``cluster`` to every row of ``df``.
 
-    ``key_cols`` are the unscaled values the features derive from; the labels
-    of the distinct points are joined back on them, never on computed doubles.
+    ``key_cols`` are the unscaled values the features derive from; labels are
+    joined back on them, never on computed doubles.  One feature: the exact
+    optimum.  Several: the best of ``restarts`` MLlib fits.
     """
-    points = weighted_points(df, feature_cols, key_cols).persist()
+    cols = list(feature_cols)
+    if len(cols) == 1:
+        labels = optimal_labels_1d(df, cols[0], key_cols, k)
+        return df.join(labels, list(key_cols), "inner")
+    features = VectorAssembler(inputCols=cols, outputCol="features").transform(df).persist()
     try:
-        model = fit_best(points, k, restarts, seed)
-        labels = model.transform(points).select(*key_cols, F.col("cluster").cast("int"))
-        labels = labels.cache()
-        labels.count()
+        model = fit_best(features.select("features"), k, restarts, seed, weighted=False)
+        return model.transform(features).drop("features").withColumn("cluster", F.col("cluster").cast("int"))
     finally:
-        points.unpersist()
-    return df.join(labels, list(key_cols), "inner")
+        features.unpersist(blocking=False)
 
 
 def kmeans_segments(events: DataFrame, k: int = SEGMENTS, restarts: int = RESTARTS,

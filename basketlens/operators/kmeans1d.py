@@ -1,0 +1,58 @@
+"""Exact k-means on one dimension, for weighted sorted distinct values.
+
+Optimal clusters on a line are contiguous runs of the sorted values, so the
+optimum for every number of clusters follows by dynamic programming over the
+prefix sums of weight, weighted value and weighted square (Wang and Song,
+"Ckmeans.1d.dp", The R Journal 3(2), 2011).  The input is the weighted
+histogram of a feature, which Spark aggregates; this module only solves it.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def optimal_partition_1d(x: np.ndarray, w: np.ndarray, k: int) -> tuple[np.ndarray, float]:
+    """Exact weighted 1-D k-means of sorted distinct ``x``: (cluster index per value, cost).
+
+    Uses at most ``k`` clusters (fewer when there are fewer values); cluster
+    indices are 0, 1, ... in ascending order of value.
+    """
+    m = len(x)
+    if m == 0:
+        return np.zeros(0, dtype=np.int64), 0.0
+    k = min(k, m)
+    cw = np.concatenate([[0.0], np.cumsum(w)])
+    cs = np.concatenate([[0.0], np.cumsum(w * x)])
+    cq = np.concatenate([[0.0], np.cumsum(w * x * x)])
+    # best[c][j]: least cost of the first j values in exactly c clusters.
+    best = np.full((k + 1, m + 1), np.inf)
+    best[0][0] = 0.0
+    cut = np.zeros((k + 1, m + 1), dtype=np.int64)
+    for c in range(1, k + 1):
+        for j in range(c, m + 1):
+            i = np.arange(c - 1, j)
+            seg_w = cw[j] - cw[i]
+            seg_s = cs[j] - cs[i]
+            cost = np.maximum(cq[j] - cq[i] - seg_s * seg_s / seg_w, 0.0)
+            total = best[c - 1][i] + cost
+            at = int(np.argmin(total))
+            best[c][j] = total[at]
+            cut[c][j] = i[at]
+    labels = np.zeros(m, dtype=np.int64)
+    j = m
+    for c in range(k, 0, -1):
+        i = cut[c][j]
+        labels[i:j] = c - 1
+        j = i
+    return labels, within_cluster_cost(x, w, labels)
+
+
+def within_cluster_cost(x: np.ndarray, w: np.ndarray, labels: np.ndarray) -> float:
+    """Weighted sum of squared distances to cluster means, computed in two passes."""
+    total = 0.0
+    for c in np.unique(labels):
+        sel = labels == c
+        mean = np.sum(w[sel] * x[sel]) / np.sum(w[sel])
+        total += float(np.sum(w[sel] * (x[sel] - mean) ** 2))
+    return total
