@@ -46,7 +46,7 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether ``name`` is a table here, re-attaching it from its folder if needed."""
-        if self.spark.catalog.tableExists(check_name(name), self.database):
+        if self.spark.catalog.tableExists(self.qualified(name)):
             return True
         slot = self._recorded_slot(name)
         if slot is None:
@@ -100,7 +100,7 @@ class Warehouse:
     def partition_columns(self, name: str) -> list[str]:
         if not self.exists(name):
             return []
-        cols = self.spark.catalog.listColumns(check_name(name), self.database)
+        cols = self.spark.catalog.listColumns(self.qualified(name))
         return [c.name for c in cols if c.isPartition]
 
     def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

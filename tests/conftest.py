@@ -12,8 +12,8 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from basketlens.schemas import EVENT_SCHEMA, ITEM_SCHEMA  # noqa: E402
-from basketlens.session import build_session  # noqa: E402
+from basketlens.schemas import EVENT_SCHEMA, ITEM_SCHEMA
+from basketlens.session import build_session
 
 BASE = datetime(2022, 10, 1)
 
