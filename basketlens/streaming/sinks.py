@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.operators.rows import join_null_safe
 from basketlens.schemas import EVENT_SCHEMA
-from basketlens.session import checkpoint_root, dataset_tag
+from basketlens.session import checkpoint_root, dataset_tag, warehouse_root
 from basketlens.sources.tables import Warehouse
 
 # Version of the state layout of the streams; part of every checkpoint path so
@@ -42,8 +42,14 @@ def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigge
 
 
 def checkpoint_for(spark: SparkSession, data_dir: str, query: str) -> str:
-    """Checkpoint folder of stream ``query`` over ``data_dir`` in the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/basketlens_{dataset_tag(data_dir)}/{STATE_VERSION}/{query}"
+    """Checkpoint folder of stream ``query`` over ``data_dir`` in the shared checkpoint folder.
+
+    The folder is named after the input and the warehouse folder together:
+    the checkpoint records progress into that warehouse's tables, so another
+    warehouse starts its own.
+    """
+    tag = dataset_tag(f"{data_dir.rstrip('/')}|{warehouse_root(spark)}")
+    return f"{checkpoint_root(spark)}/basketlens_{tag}/{STATE_VERSION}/{query}"
 
 
 def replace_sink(wh: Warehouse, name: str) -> Callable[[DataFrame, int], None]:
