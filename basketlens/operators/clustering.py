@@ -216,7 +216,7 @@ def tier_count_clustering(counts: DataFrame, k: int = SEGMENTS, restarts: int =
     return assigned.join(named, "cluster").select("tier", "total", "rank", "name")
 
 
-def rfm_kmeans_segments(events: DataFrame, k: int = SEGMENTS, restarts: int = RESTARTS,
+def rfm_kmeans_segments(events: DataFrame, k: int = SEGMENTS, restarts: int = 3,
                         seed: int = SEED) -> DataFrame:
     """Segments from k-means on scaled purchase count and total spend together.
 

@@ -4,16 +4,18 @@ The rule: within a partition of events sharing ``keys`` (by default event type
 and product; null is a value of its own), in time order, an event is kept if
 it is the first or lies more than ``gap`` after the event just before it,
 whether or not that one was kept.  Among events with equal keys and time at
-most one survives.
-
-Only distinct times matter to the rule, so the plan works on one
-representative row per (keys, time): the smallest of the remaining columns,
-compared field by field with nulls first.  That aggregate combines map-side,
-so exact repeats and bursts shrink before any shuffle.  The distinct times are
-then windowed per (keys, time bucket), not per key, so a product with a third
-of all events is spread over as many tasks as it has buckets.  A time within
-``gap`` of the end of its bucket is copied into the following bucket(s) as
-context, which is all the first event of a bucket needs to see.
+most one survives: the first in the order of the remaining columns
+(ascending, nulls first).
+
+The plan first collapses exact copies with a hash aggregate over all columns,
+which combines map-side, so a batch re-sent many times shrinks before any
+shuffle.  The distinct rows are then windowed per (keys, time bucket), not per
+key, so a product with a third of all events is spread over as many tasks as
+it has buckets.  A row within ``gap`` of the end of its bucket is copied into
+the following bucket(s) as context, which is all the first rows of a bucket
+need to see.  Windows that need the whole history of a partition (numbering,
+previous time) instead read a per-bucket summary, whose window runs over
+buckets, not rows.
 """
 
 from __future__ import annotations
@@ -25,17 +27,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import seconds_interval
-from basketlens.operators.rows import expand_counts, join_null_safe, struct_of
+from basketlens.operators.rows import expand_counts, join_null_safe
 
 DEFAULT_KEYS = ("event_type", "product_id")
 PER_USER_KEYS = ("event_type", "product_id", "user_id")
 DEFAULT_GAP_SECONDS = 1.0
 TIME = "event_time"
 
+# Width of the time buckets, in gaps (at least two minutes).  Rows in the last
+# gap of a bucket are copied once into the next bucket, so about one row in
+# BUCKET_GAPS is copied; one window group holds one key's rows of one bucket.
+BUCKET_GAPS = 120
+
 
 def bucket_seconds_for(gap_seconds: float, bucket_seconds: int | None = None) -> int:
-    """Width of the time buckets: an hour, or 60 gaps when the gap is long."""
-    return bucket_seconds or max(3600, int(math.ceil(60 * gap_seconds)))
+    """Width of the time buckets for a gap of ``gap_seconds``."""
+    return bucket_seconds or max(BUCKET_GAPS, int(math.ceil(BUCKET_GAPS * gap_seconds)))
 
 
 def _epoch_seconds(ts: Column) -> Column:
@@ -54,43 +61,34 @@ def _rest(df: DataFrame, keys: Sequence[str]) -> list[str]:
     return [c for c in df.columns if c not in keys and c != TIME]
 
 
-def representatives(events: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """One row per distinct (keys, event_time): its multiplicity ``_n`` and ``_row``,
-    the smallest struct of the remaining columns (nulls first)."""
-    rest = _rest(events, keys)
-    return events.groupBy(*keys, TIME).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(struct_of(rest)).alias("_row")
-    )
+def distinct_rows(events: DataFrame) -> DataFrame:
+    """Each distinct row once, with ``_c``, its number of copies."""
+    return events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_c"))
 
 
-def keep_flags(times: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
-               gap_seconds: float = DEFAULT_GAP_SECONDS,
-               bucket_seconds: int | None = None) -> DataFrame:
-    """Add ``_keep`` to distinct (keys, event_time) rows by the gap rule."""
+def flag_rows(rows: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, gap_seconds: float = DEFAULT_GAP_SECONDS,
+              bucket_seconds: int | None = None) -> DataFrame:
+    """Add ``_keep`` to distinct rows: whether the gap rule keeps one copy of the row."""
+    keys = list(keys)
     width = bucket_seconds_for(gap_seconds, bucket_seconds)
     gap = seconds_interval(gap_seconds)
     t = F.col(TIME)
     own = time_bucket(t, width)
     reach = time_bucket(t + gap, width)
-    spread = times.withColumn("_own", own).withColumn("_bucket", F.explode(F.sequence(own, reach)))
-    w = Window.partitionBy(*keys, "_bucket").orderBy(TIME)
+    rest = [c for c in _rest(rows, keys) if not c.startswith("_")]
+    spread = rows.withColumn("_own", own).withColumn("_bucket", F.explode(F.sequence(own, reach)))
+    w = Window.partitionBy(*keys, "_bucket").orderBy(TIME, *rest)
     flagged = spread.withColumn("_prev", F.lag(TIME).over(w)).where(F.col("_bucket") == F.col("_own"))
     keep = F.col("_prev").isNull() | ((t - F.col("_prev")) > gap)
     return flagged.withColumn("_keep", keep).drop("_own", "_bucket", "_prev")
 
 
-def _rebuild(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    fixed = set(keys) | {TIME}
-    return df.select(*[F.col(c) if c in fixed else F.col(f"_row.{c}").alias(c) for c in columns])
-
-
 def dedupe_events(events: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
                   gap_seconds: float = DEFAULT_GAP_SECONDS,
                   bucket_seconds: int | None = None) -> DataFrame:
     """Events kept by the gap rule, all columns unchanged and in input order."""
-    keys = list(keys)
-    flagged = keep_flags(representatives(events, keys), keys, gap_seconds, bucket_seconds)
-    return _rebuild(flagged.where("_keep"), events.columns, keys)
+    flagged = flag_rows(events.distinct(), keys, gap_seconds, bucket_seconds)
+    return flagged.where("_keep").select(*events.columns)
 
 
 def dedupe_events_per_user(events: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS,
@@ -102,43 +100,27 @@ def dedupe_events_per_user(events: DataFrame, gap_seconds: float = DEFAULT_GAP_S
 def dropped_duplicate_events(events: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
                              gap_seconds: float = DEFAULT_GAP_SECONDS,
                              bucket_seconds: int | None = None) -> DataFrame:
-    """The rows ``dedupe_events`` removes, as a bag: input minus kept rows."""
-    kept = dedupe_events(events, keys, gap_seconds, bucket_seconds)
-    cols = events.columns
-    signed = events.withColumn("_w", F.lit(1)).unionByName(kept.withColumn("_w", F.lit(-1)))
-    counted = signed.groupBy(*cols).agg(F.sum("_w").alias("_n"))
-    return expand_counts(counted, "_n").select(*cols)
-
-
-def _distinct_times_with_context(events: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Distinct times with their bucket, the previous distinct time ``_prev_t`` and
-    ``_before_n``, the number of rows with a smaller time in the same partition."""
-    times = representatives(events, keys).withColumn("_bucket", time_bucket(F.col(TIME), width))
-    per_bucket = times.groupBy(*keys, "_bucket").agg(
-        F.max(TIME).alias("_last"), F.sum("_n").alias("_bucket_n")
-    )
-    # Window over buckets of one partition: its size is the number of buckets,
-    # bounded by the time span, never by the number of events.
+    """The rows ``dedupe_events`` removes, as a bag: every copy but the kept one."""
+    flagged = flag_rows(distinct_rows(events), keys, gap_seconds, bucket_seconds)
+    dropped = flagged.withColumn("_n", F.col("_c") - F.col("_keep").cast("long"))
+    return expand_counts(dropped, "_n").select(*events.columns)
+
+
+def _bucket_context(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Distinct rows with ``_bucket``, the last time of the previous non-empty
+    bucket (``_last_before``) and the rows in earlier buckets (``_rows_before``)."""
+    rows = rows.withColumn("_bucket", time_bucket(F.col(TIME), width))
+    per_bucket = rows.groupBy(*keys, "_bucket").agg(F.max(TIME).alias("_last"), F.sum("_c").alias("_bucket_n"))
+    # A window over the buckets of one partition: its size is the number of
+    # buckets, bounded by the time span, never by the number of events.
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     per_bucket = per_bucket.select(
         *keys, "_bucket",
         F.lag("_last").over(wb).alias("_last_before"),
         F.coalesce(F.sum("_bucket_n").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_rows_before_bucket"),
-    )
-    joined = join_null_safe(times, per_bucket, keys, exact=["_bucket"])
-    wt = Window.partitionBy(*keys, "_bucket").orderBy(TIME)
-    return joined.select(
-        *keys, TIME, "_n", "_row",
-        F.coalesce(F.lag(TIME).over(wt), F.col("_last_before")).alias("_prev_t"),
-        (F.col("_rows_before_bucket")
-         + F.coalesce(F.sum("_n").over(wt.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .alias("_before_n"),
+        .alias("_rows_before"),
     )
-
-
-def _counted_rows(events: DataFrame) -> DataFrame:
-    return events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_c"))
+    return join_null_safe(rows, per_bucket, keys, exact=["_bucket"])
 
 
 def previous_event_time(events: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
@@ -150,16 +132,15 @@ def previous_event_time(events: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
     """
     keys = list(keys)
     cols = events.columns
-    rest = _rest(events, keys)
     width = bucket_seconds_for(DEFAULT_GAP_SECONDS, bucket_seconds)
-    times = _distinct_times_with_context(events, keys, width).select(*keys, TIME, "_row", "_prev_t")
-    rows = join_null_safe(_counted_rows(events), times, keys, exact=[TIME])
-    is_rep = struct_of(rest).eqNullSafe(F.col("_row"))
-    # A distinct row with c copies yields one copy carrying the previous
-    # distinct time if it is the representative, and copies carrying the tie.
+    rows = _bucket_context(distinct_rows(events), keys, width)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(TIME, *_rest(events, keys))
+    rows = rows.withColumn("_first_prev", F.coalesce(F.lag(TIME).over(w), F.col("_last_before")))
+    # The first copy of a distinct row follows the row before it; its other
+    # copies follow the first copy, at the same time.
     parts = F.array(
-        F.struct(F.col("_prev_t").alias("prev_time"), F.when(is_rep, 1).otherwise(0).cast("long").alias("_k")),
-        F.struct(F.col(TIME).alias("prev_time"), (F.col("_c") - F.when(is_rep, 1).otherwise(0)).alias("_k")),
+        F.struct(F.col("_first_prev").alias("prev_time"), F.lit(1).cast("long").alias("_k")),
+        F.struct(F.col(TIME).alias("prev_time"), (F.col("_c") - 1).alias("_k")),
     )
     spread = rows.select(*cols, F.explode(parts).alias("_p")).select(*cols, "_p.prev_time", F.col("_p._k").alias("_k"))
     return expand_counts(spread, "_k").select(*cols, "prev_time")
@@ -173,16 +154,11 @@ def number_events(events: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
     """
     keys = list(keys)
     cols = events.columns
-    rest = _rest(events, keys)
     width = bucket_seconds_for(DEFAULT_GAP_SECONDS, bucket_seconds)
-    times = _distinct_times_with_context(events, keys, width).select(*keys, TIME, "_before_n")
-    rows = join_null_safe(_counted_rows(events), times, keys, exact=[TIME])
-    # Distinct rows of one (keys, time) tie share the tie's range of numbers.
-    wr = Window.partitionBy(*keys, TIME).orderBy(*rest)
-    ranged = rows.withColumn(
-        "_start",
-        F.col("_before_n") + F.coalesce(F.sum("_c").over(wr.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
+    rows = _bucket_context(distinct_rows(events), keys, width)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(TIME, *_rest(events, keys))
+    before = F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranged = rows.withColumn("_start", F.col("_rows_before") + before)
     out = expand_counts(ranged, "_c", index_col="_copy")
     return out.select(*cols, (F.col("_start") + F.col("_copy") + 1).cast("int").alias("row_num"))
 

@@ -59,29 +59,29 @@ def load_event_file_tables(wh: Warehouse, lines: DataFrame) -> DataFrame:
     partitioned by table name; each partition is then registered as the table
     of its file.  Rejected files get no table, and their rows are written nowhere.
     """
-    report = event_files.file_report(lines)
-    report = wh.replace(report, REPORT_TABLE)
-    for row in report.where(~F.col("loaded")).collect():
-        log.warning("rejected event file %s: %d invalid lines", row["source_file"], row["bad_lines"])
-
-    previous = wh.location(FILES_TABLE)
-    wh.replace(event_files.load_event_files(lines), FILES_TABLE, partition_by=["table_name"])
+    before = wh.table(REPORT_TABLE).where("loaded").select("table_name").collect() if wh.exists(REPORT_TABLE) else []
+    report = wh.replace(event_files.file_report(lines), REPORT_TABLE)
+    summary = report.select("source_file", "table_name", "bad_lines", "loaded").collect()
+    for row in summary:
+        if not row["loaded"]:
+            log.warning("rejected event file %s: %d invalid lines", row["source_file"], row["bad_lines"])
+    loaded = [r["table_name"] for r in summary if r["loaded"]]
+    wh.replace(event_files.load_event_files(lines, report), FILES_TABLE, partition_by=["table_name"])
     base = wh.location(FILES_TABLE).rstrip("/")
-    # Per-file tables of an earlier load point into the old dataset; drop them.
-    if previous:
-        for t in wh.spark.catalog.listTables(wh.database):
-            location = wh.location(t.name) or ""
-            if t.name not in (FILES_TABLE, REPORT_TABLE) and location.startswith(previous.rstrip("/") + "/"):
-                wh.spark.sql(f"DROP TABLE IF EXISTS {wh.qualified(t.name)}")
-    loaded = [r["table_name"] for r in report.where("loaded").select("table_name").collect()]
+    # Tables of files loaded earlier but rejected or gone now point into the
+    # old dataset: drop them.
+    for name in {r["table_name"] for r in before} - set(loaded):
+        try:
+            wh.spark.sql(f"DROP TABLE IF EXISTS {wh.qualified(name)}")
+        except ValueError:
+            continue
     for name in loaded:
         try:
-            qualified = wh.qualified(check_name(name))
+            table = check_name(name)
         except ValueError:
             log.warning("event file table %r is loaded but has no valid SQL name; not registered", name)
             continue
-        wh.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        wh.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{base}/table_name={name}'")
+        wh.register(table, f"{base}/table_name={name}", EVENT_SCHEMA)
     return report
 
 

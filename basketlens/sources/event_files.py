@@ -85,21 +85,23 @@ def file_report(lines: DataFrame, pattern: str = MONTHLY_TABLE_PATTERN) -> DataF
     )
 
 
-def _accepted_files(lines: DataFrame) -> DataFrame:
+def _accepted_files(report: DataFrame) -> DataFrame:
     # One row per accepted file.  The file list is what Spark's own file
     # listing already holds on the driver, so broadcasting it is bounded by
     # the landing folder's metadata, not by the data.
-    return F.broadcast(file_report(lines).where("loaded").select("source_file", "table_name"))
+    return F.broadcast(report.where("loaded").select("source_file", "table_name"))
 
 
-def load_event_files(lines: DataFrame) -> DataFrame:
+def load_event_files(lines: DataFrame, report: DataFrame | None = None) -> DataFrame:
     """Typed rows of every valid ``.csv`` file, tagged with its table name.
 
     A file with any invalid field contributes no rows.  Columns: table_name,
-    then the six typed event columns.  Repeats are kept.
+    then the six typed event columns.  Repeats are kept.  ``report`` is the
+    ``file_report`` of ``lines`` when it is already at hand.
     """
-    typed = typed_fields(csv_lines(lines))
-    return typed.join(_accepted_files(lines), "source_file", "inner").select(
+    typed = typed_fields(csv_lines(lines)).drop("table_name")
+    accepted = _accepted_files(file_report(lines) if report is None else report)
+    return typed.join(accepted, "source_file", "inner").select(
         "table_name", *[F.col(f"t_{c}").alias(c) for c in EVENT_COLUMNS]
     )
 
@@ -118,9 +120,10 @@ def discover_event_tables(report: DataFrame, pattern: str = MONTHLY_TABLE_PATTER
     )
 
 
-def union_monthly_events(lines: DataFrame, pattern: str = MONTHLY_TABLE_PATTERN) -> DataFrame:
+def union_monthly_events(lines: DataFrame, pattern: str = MONTHLY_TABLE_PATTERN,
+                         report: DataFrame | None = None) -> DataFrame:
     """The typed rows of every loaded table matching ``pattern``, repeats kept."""
-    loaded = load_event_files(lines)
+    loaded = load_event_files(lines, report)
     return loaded.where(F.col("table_name").like(pattern)).select(*EVENT_COLUMNS)
 
 

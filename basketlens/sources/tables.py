@@ -86,12 +86,23 @@ class Warehouse:
                 return f"{base}/{slot}"
         return f"{base}/{SLOTS[0]}"
 
-    def _register(self, name: str, path: str, partitioned: bool) -> None:
+    def register(self, name: str, path: str, schema: T.StructType | None = None,
+                 partition_by: Sequence[str] = ()) -> None:
+        """Point catalog table ``name`` at the Parquet folder ``path``.
+
+        With ``schema`` the table is declared directly, without a job that
+        reads file footers to infer it.
+        """
         qualified = self.qualified(name)
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
-        if partitioned:
+        columns = f" ({ddl(schema)})" if schema is not None else ""
+        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by and schema else ""
+        self.spark.sql(f"CREATE TABLE {qualified}{columns} USING parquet{parts} LOCATION '{path}'")
+        if partition_by:
             self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+
+    def _register(self, name: str, path: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
+        self.register(name, path, schema, partition_by)
         slot = path.rstrip("/").rsplit("/", 1)[-1]
         if slot in SLOTS:
             pointer = self.spark.createDataFrame([(slot,)], "value string").coalesce(1)
@@ -110,7 +121,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        self._register(name, path, bool(partition_by))
+        self._register(name, path, df.schema, partition_by)
         return self.table(name)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
@@ -177,6 +188,11 @@ class Warehouse:
         return [r["table_name"] for r in found]
 
 
+def ddl(schema: T.StructType) -> str:
+    """Column list of ``schema`` for ``CREATE TABLE``."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def add_missing_columns(df: DataFrame, fields: T.StructType) -> DataFrame:
     """Add each field of ``fields`` that ``df`` lacks as a typed null column."""
     missing = {f.name: F.lit(None).cast(f.dataType) for f in fields.fields if f.name not in df.columns}

@@ -1,50 +1,38 @@
 """The one-second dedupe over an event stream, late rows included.
 
 A late row is judged by its event time, so it can be dropped itself or make an
-already written row redundant.  The stream therefore keeps, as a table, one
-representative row per distinct (event type, product, event time) seen so
-far; each micro-batch merges its representatives into that table and
-re-derives the clean table from it with the batch rule, so earlier output is
-corrected when late rows change the outcome.  Merging takes the smaller
-representative, so a replayed micro-batch changes nothing.
+already written row redundant.  The stream therefore keeps, as a table, each
+distinct row seen so far; each micro-batch merges its distinct rows into that
+table and re-derives the clean table from it with the batch rule, so earlier
+output is corrected when late rows change the outcome.  Merging is a set
+union, so a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from basketlens.operators.dedupe import (
-    DEFAULT_GAP_SECONDS,
-    DEFAULT_KEYS,
-    TIME,
-    keep_flags,
-    representatives,
-)
+from basketlens.operators.dedupe import DEFAULT_GAP_SECONDS, DEFAULT_KEYS, flag_rows
 from basketlens.schemas import EVENT_COLUMNS
 from basketlens.sources.tables import Warehouse
 from basketlens.streaming.sinks import checkpoint_for, run_to_completion, start, table_stream
 
-TIMES_TABLE = "stream_dedupe_times"
+SEEN_TABLE = "stream_dedupe_seen"
 CLEAN_TABLE = "stream_dedupe_clean"
 
 
 def dedupe_stream(events: DataFrame, wh: Warehouse, checkpoint: str, gap_seconds: float = DEFAULT_GAP_SECONDS,
-                  times_table: str = TIMES_TABLE, clean_table: str = CLEAN_TABLE) -> DataFrame:
+                  seen_table: str = SEEN_TABLE, clean_table: str = CLEAN_TABLE) -> DataFrame:
     """Keep ``clean_table`` equal to the batch dedupe of every event seen so far."""
     keys = list(DEFAULT_KEYS)
     columns = list(events.columns)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = representatives(batch, keys).drop("_n")
-        if wh.exists(times_table):
-            seen = wh.table(times_table)
-            new = seen.unionByName(new).groupBy(*keys, TIME).agg(F.min("_row").alias("_row"))
-        times = wh.replace(new, times_table)
-        kept = keep_flags(times, keys, gap_seconds).where("_keep")
-        fixed = set(keys) | {TIME}
-        clean = kept.select(*[F.col(c) if c in fixed else F.col(f"_row.{c}").alias(c) for c in columns])
-        wh.replace(clean, clean_table)
+        new = batch.select(*columns)
+        if wh.exists(seen_table):
+            new = wh.table(seen_table).unionByName(new)
+        seen = wh.replace(new.distinct(), seen_table)
+        kept = flag_rows(seen, keys, gap_seconds).where("_keep").select(*columns)
+        wh.replace(kept, clean_table)
 
     run_to_completion(start(events, "append", write, checkpoint))
     return wh.table(clean_table).select(*columns)

@@ -38,7 +38,8 @@ def ingest_event_files(lines: DataFrame, wh: Warehouse, checkpoint: str,
             wh.overwrite_partitions(report, report_table, [BATCH])
             for row in wh.table(report_table).where((F.col(BATCH) == batch_id) & ~F.col("loaded")).collect():
                 log.warning("rejected event file %s: %d invalid lines", row["source_file"], row["bad_lines"])
-            rows = event_files.union_monthly_events(batch, pattern).withColumn(BATCH, F.lit(batch_id))
+            accepted = wh.table(report_table).where(F.col(BATCH) == batch_id)
+            rows = event_files.union_monthly_events(batch, pattern, accepted).withColumn(BATCH, F.lit(batch_id))
             wh.overwrite_partitions(rows, merged_table, [BATCH])
         finally:
             batch.unpersist()
