@@ -107,6 +107,15 @@ def build_warehouse(spark: SparkSession, lines: DataFrame, items: DataFrame, wh:
     return write_fact_table(wh, fact)
 
 
+def build_warehouse_from_files(spark: SparkSession, events_dir: str, items_path: str, wh: Warehouse,
+                               gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """The fact table from landed CSV files: every ``*.csv`` in ``events_dir`` and the product file."""
+    from basketlens.sources.csv_files import load_items_csv, read_event_csv
+
+    lines = read_event_csv(spark, events_dir)
+    return build_warehouse(spark, lines, load_items_csv(spark, items_path), wh, gap_seconds)
+
+
 def dedupe_and_enrich(events: DataFrame, items: DataFrame, wh: Warehouse, name: str = FACT_TABLE,
                       gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Fact table from a merged event table: dedupe, enrich, write by month."""
