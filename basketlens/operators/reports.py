@@ -49,9 +49,19 @@ def rank_event_types(events: DataFrame) -> DataFrame:
     return counts.withColumn("rank", F.rank().over(Window.orderBy(F.desc("event_count"))).cast("int"))
 
 
+def order_event_types(counts: DataFrame) -> DataFrame:
+    """Event-type counts from most to least frequent, ties by type name."""
+    return counts.orderBy(F.desc("event_count"), F.asc_nulls_last("event_type"))
+
+
+def sort_by_time(events: DataFrame) -> DataFrame:
+    """Rows in chronological order (a range-partitioned global sort)."""
+    return events.orderBy("event_time")
+
+
 def purchases_in_period(enriched: DataFrame) -> DataFrame:
     """Purchases of the reporting period with time, price, category, brand and user, in time order."""
-    return project_purchases(period_purchases(enriched)).orderBy("event_time")
+    return sort_by_time(project_purchases(period_purchases(enriched)))
 
 
 def daily_purchase_count(events: DataFrame) -> DataFrame:

@@ -60,6 +60,13 @@ def typed_fields(lines: DataFrame) -> DataFrame:
     return out.withColumn("invalid", bad)
 
 
+def enforce_event_schema(lines: DataFrame) -> DataFrame:
+    """Typed rows of raw lines, each with ``invalid``: the six event columns typed
+    by the conversion rules, plus ``source_file``, ``line_no`` and the flag."""
+    typed = typed_fields(lines)
+    return typed.select("source_file", "line_no", *[F.col(f"t_{c}").alias(c) for c in EVENT_COLUMNS], "invalid")
+
+
 def file_report(lines: DataFrame, pattern: str = MONTHLY_TABLE_PATTERN) -> DataFrame:
     """One row per ``.csv`` file: lines, invalid lines, and whether it loads and merges.
 
