@@ -1,41 +1,75 @@
 """The one-second dedupe over an event stream, late rows included.
 
 A late row is judged by its event time, so it can be dropped itself or make an
-already written row redundant.  The stream therefore keeps, as a table, each
-distinct row seen so far; each micro-batch merges its distinct rows into that
-table and re-derives the clean table from it with the batch rule, so earlier
-output is corrected when late rows change the outcome.  Merging is a set
-union, so a replayed micro-batch changes nothing.
+already written row redundant.  The stream keeps one table of every distinct
+row seen so far with its verdict (``_keep``), partitioned by event date.  A
+micro-batch can change verdicts only on the dates of its rows and up to one gap
+later, so it re-flags just those dates, reading the dates before them as
+context, and overwrites just those partitions.  Its work is proportional to the
+dates it touches, not to everything seen.  Re-flagging is a set union followed
+by the batch rule, so a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
-from basketlens.operators.dedupe import DEFAULT_GAP_SECONDS, DEFAULT_KEYS, flag_rows
+from pyspark.sql import functions as F
+
+from basketlens.functions.columns import seconds_interval
+from basketlens.operators.dedupe import DEFAULT_GAP_SECONDS, DEFAULT_KEYS, TIME, flag_rows
 from basketlens.schemas import EVENT_COLUMNS
+from basketlens.session import checkpoint_root
 from basketlens.sources.tables import Warehouse
 from basketlens.streaming.sinks import checkpoint_for, run_to_completion, start, table_stream
 
-SEEN_TABLE = "stream_dedupe_seen"
-CLEAN_TABLE = "stream_dedupe_clean"
+FLAGGED_TABLE = "stream_dedupe_flagged"
+DAY = "event_date"
+
+
+def clean_rows(wh: Warehouse, table: str = FLAGGED_TABLE, columns=EVENT_COLUMNS) -> DataFrame:
+    """The current deduplicated rows of a stream dedupe table."""
+    return wh.table(table).where("_keep").select(*columns)
 
 
 def dedupe_stream(events: DataFrame, wh: Warehouse, checkpoint: str, gap_seconds: float = DEFAULT_GAP_SECONDS,
-                  seen_table: str = SEEN_TABLE, clean_table: str = CLEAN_TABLE) -> DataFrame:
-    """Keep ``clean_table`` equal to the batch dedupe of every event seen so far."""
+                  table: str = FLAGGED_TABLE) -> DataFrame:
+    """Keep ``table`` flagged as the batch dedupe of every event seen so far."""
     keys = list(DEFAULT_KEYS)
     columns = list(events.columns)
+    gap = seconds_interval(gap_seconds)
+    days_back = max(1, math.ceil(gap_seconds / 86400))
+    spark = events.sparkSession
+    checkpoint_root(spark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*columns)
-        if wh.exists(seen_table):
-            new = wh.table(seen_table).unionByName(new)
-        seen = wh.replace(new.distinct(), seen_table)
-        kept = flag_rows(seen, keys, gap_seconds).where("_keep").select(*columns)
-        wh.replace(kept, clean_table)
+        new = batch.select(*columns).distinct().persist()
+        try:
+            reach = F.sequence(F.to_date(TIME), F.to_date(F.col(TIME) + gap))
+            # The touched dates: bounded by the days the data spans.
+            touched = sorted(r[DAY] for r in new.select(F.explode(reach).alias(DAY)).distinct().collect())
+            if not touched:
+                return
+            context = F.col(DAY).between(F.date_sub(F.lit(touched[0]), days_back), F.lit(touched[-1]))
+            rows = new
+            if wh.exists(table):
+                rows = wh.table(table).where(context).select(*columns).unionByName(new).distinct()
+            flagged = (
+                flag_rows(rows, keys, gap_seconds)
+                .withColumn(DAY, F.to_date(TIME))
+                .where(F.col(DAY).isin(touched))
+                .select(*columns, "_keep", DAY)
+            )
+            # Materialise before overwriting the partitions it was read from.
+            wh.overwrite_partitions(flagged.checkpoint(eager=True), table, [DAY])
+        finally:
+            new.unpersist()
 
     run_to_completion(start(events, "append", write, checkpoint))
-    return wh.table(clean_table).select(*columns)
+    if not wh.exists(table):
+        return spark.createDataFrame([], events.schema)
+    return clean_rows(wh, table, columns)
 
 
 def streaming_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

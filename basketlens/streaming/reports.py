@@ -5,7 +5,9 @@ Every report here accepts a late row however late it is, so no watermark can
 drop state: the state is keyed by what the report needs (event type, shopper,
 day and shopper) and is bounded by those keys, not by the number of events.
 Limits that depend on the whole history (the spend and count limits, the
-lifecycle reference time) are applied when the kept table is read.
+lifecycle reference time) are applied when the kept table is read.  Keyed
+results are kept as versions (see ``sinks``): a micro-batch writes only the
+keys it changed.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from basketlens.streaming.sinks import (
     run_to_completion,
     start,
     table_stream,
-    upsert_sink,
+    versioned_sink,
+    versioned_table,
 )
 
 
@@ -35,15 +38,17 @@ def event_mix(events: DataFrame, wh: Warehouse, checkpoint: str, table: str = "s
     return wh.table(table)
 
 
-def buyer_days(events: DataFrame, wh: Warehouse, checkpoint: str, table: str = "stream_buyer_days") -> DataFrame:
+def buyer_days(events: DataFrame, wh: Warehouse, checkpoint: str,
+               table: str = "stream_buyer_day_v3") -> DataFrame:
     """Spend per (day, shopper) of the reporting period's purchases (update mode)."""
     per_buyer_day = (
         period_purchases(events)
         .groupBy(F.to_date("event_time").alias("date"), "user_id")
         .agg(F.sum("price").alias("spend"))
     )
-    run_to_completion(start(per_buyer_day, "update", upsert_sink(wh, table, ["date", "user_id"]), checkpoint))
-    return wh.table(table)
+    keys = ["date", "user_id"]
+    run_to_completion(start(per_buyer_day, "update", versioned_sink(wh, table, keys), checkpoint))
+    return versioned_table(wh, table, keys)
 
 
 def daily_sales(events: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
@@ -56,30 +61,30 @@ def daily_sales(events: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
 
 
 def activity_spans(events: DataFrame, wh: Warehouse, checkpoint: str,
-                   table: str = "stream_activity_spans") -> DataFrame:
+                   table: str = "stream_activity_span_v3") -> DataFrame:
     """First and last event time per shopper (update mode)."""
     spans = events.groupBy("user_id").agg(
         F.min("event_time").alias("first_purchase_time"), F.max("event_time").alias("last_purchase_time")
     )
-    run_to_completion(start(spans, "update", upsert_sink(wh, table, ["user_id"]), checkpoint))
-    return wh.table(table)
+    run_to_completion(start(spans, "update", versioned_sink(wh, table, ["user_id"]), checkpoint))
+    return versioned_table(wh, table, ["user_id"])
 
 
 def frequency_monetary(events: DataFrame, wh: Warehouse, checkpoint: str,
-                       table: str = "stream_purchase_totals", spend_below: float = SPEND_BELOW,
+                       table: str = "stream_purchase_total_v3", spend_below: float = SPEND_BELOW,
                        max_count: int = MAX_PURCHASES) -> DataFrame:
     """Per-shopper purchase count and spend; the limits apply to the current totals."""
     totals = filter_event_type(events).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("purchase_count"), F.sum("price").alias("total_spending")
     )
-    run_to_completion(start(totals, "update", upsert_sink(wh, table, ["user_id"]), checkpoint))
-    kept = wh.table(table)
+    run_to_completion(start(totals, "update", versioned_sink(wh, table, ["user_id"]), checkpoint))
+    kept = versioned_table(wh, table, ["user_id"])
     return kept.where((F.col("total_spending") < F.lit(spend_below)) & (F.col("purchase_count") <= max_count))
 
 
 def lifecycle_tier_counts(events: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
     """Tier counts judged against the latest event time seen so far."""
-    spans = activity_spans(events, wh, checkpoint, table="stream_tier_spans")
+    spans = activity_spans(events, wh, checkpoint, table="stream_tier_span_v3")
     anchor = spans.agg(F.max("last_purchase_time").alias("T"))
     tiers = classify_lifecycle(spans.crossJoin(F.broadcast(anchor)))
     return tier_counts(tiers)

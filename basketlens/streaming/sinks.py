@@ -1,10 +1,14 @@
 """Streaming sources and table sinks.
 
-Results of a stream are kept in warehouse tables through ``foreachBatch``:
-complete-mode results replace their table, update-mode results are merged
-into it by key.  Both writes are idempotent, so a micro-batch replayed after a
-failure leaves the same table; together with the query's checkpoint, a
-restarted stream neither loses nor double-counts rows.
+Results of a stream are kept in warehouse tables through ``foreachBatch``.
+Complete-mode results (a few rows) replace their table.  Update-mode results
+are appended as versions: each micro-batch writes the new values of the keys
+it changed under its batch id, readers take the latest version of each key,
+and every ``COMPACT_EVERY`` batches the table is rewritten to one version per
+key.  A micro-batch therefore costs work in proportion to its own rows, not to
+all state.  Every write is idempotent (a replayed batch overwrites its own
+partition), so with the query's checkpoint a restarted stream neither loses
+nor double-counts rows.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.operators.rows import join_null_safe
@@ -21,7 +26,7 @@ from basketlens.sources.tables import Warehouse
 
 # Version of the state layout of the streams; part of every checkpoint path so
 # that a changed layout starts from fresh state instead of misreading old state.
-STATE_VERSION = "v1"
+STATE_VERSION = "v3"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema=EVENT_SCHEMA,
@@ -59,18 +64,40 @@ def replace_sink(wh: Warehouse, name: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def upsert_sink(wh: Warehouse, name: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` writer merging update-mode rows into the table by ``keys`` (null a value)."""
+VERSION = "_version"
+# Micro-batches between compactions of a versioned table.
+COMPACT_EVERY = 20
+
+
+def latest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest version of every key (null a value of its own), without the version column."""
+    values = [c for c in versions.columns if c not in keys and c != VERSION]
+    newest = versions.groupBy(*keys).agg(F.max(VERSION).alias(VERSION))
+    return join_null_safe(versions, newest, keys, exact=[VERSION]).select(*keys, *values)
+
+
+def versioned_sink(wh: Warehouse, name: str, keys: Sequence[str],
+                   compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` writer appending update-mode rows as versions of their keys.
+
+    Batch ``b`` writes version ``2b + 1``; the compaction after it writes
+    version ``2b``, which sorts before it, so a replay of batch ``b`` rewrites
+    only its own rows and never the compacted ones.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not wh.exists(name):
-            wh.replace(batch, name)
-            return
-        current = wh.table(name)
-        untouched = join_null_safe(current, batch.select(*keys), keys, how="left_anti")
-        wh.replace(untouched.unionByName(batch.select(*current.columns)), name)
+        own = F.lit(2 * batch_id + 1).cast("long")
+        wh.overwrite_partitions(batch.withColumn(VERSION, own), name, [VERSION])
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compacted = latest_versions(wh.table(name), keys).withColumn(VERSION, F.lit(2 * batch_id).cast("long"))
+            wh.replace(compacted, name, partition_by=[VERSION])
     return write
 
 
+def versioned_table(wh: Warehouse, name: str, keys: Sequence[str]) -> DataFrame:
+    """Current rows of a table written by ``versioned_sink``."""
+    return latest_versions(wh.table(name), keys)
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Process everything available now, then stop (a bounded run of a stream)."""
     try:

@@ -83,3 +83,24 @@ def test_stream_dedupe_corrects_for_late_rows(spark, landed):
     folder, events = landed
     got = run_with_restart(spark, folder, sdedupe.dedupe_stream, "dedupe")
     assert rows(got) == rows(dedupe.dedupe_events(events))
+
+
+def test_versioned_sink_compacts_and_replays(spark, scratch):
+    from basketlens.streaming.sinks import versioned_sink, versioned_table
+
+    wh = Warehouse(spark, f"{scratch}/wh_versions", "s_versions")
+    write = versioned_sink(wh, "totals", ["user_id"], compact_every=2)
+    batches = [
+        [(1, 5), (None, 1)],
+        [(1, 7)],
+        [(2, 3), (None, 4)],
+        [(2, 3), (None, 4)],  # a replay of the batch before, under the same id below
+        [(1, 9)],
+    ]
+    ids = [0, 1, 2, 2, 3]
+    for rows, batch_id in zip(batches, ids):
+        write(spark.createDataFrame(rows, "user_id long, total long"), batch_id)
+    got = {r["user_id"]: r["total"] for r in versioned_table(wh, "totals", ["user_id"]).collect()}
+    assert got == {1: 9, 2: 3, None: 4}
+    # The replay of batch 2 is compacted again (three keys), then batch 3 adds one version.
+    assert wh.table("totals").count() == 4
