@@ -117,7 +117,7 @@ class Warehouse:
     def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``df`` the rows of table ``name``; the old rows stay until the write succeeds."""
         path = self._idle_slot(name)
-        writer = df.write.mode("overwrite").format("parquet")
+        writer = _partitioned(df, partition_by).write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
@@ -129,7 +129,7 @@ class Warehouse:
         target = self.table(name)
         path = self.location(name)
         partition_by = self.partition_columns(name)
-        rows = df.select(*target.columns)
+        rows = _partitioned(df.select(*target.columns), partition_by)
         writer = rows.write.mode("append").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -145,8 +145,8 @@ class Warehouse:
             return self.replace(df, name, partition_by)
         path = self.location(name)
         target = self.table(name)
-        (df.select(*target.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*partition_by).format("parquet").save(path))
+        (_partitioned(df.select(*target.columns), partition_by).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).format("parquet").save(path))
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         return self.table(name)
@@ -188,6 +188,13 @@ class Warehouse:
         return [r["table_name"] for r in found]
 
 
+def _partitioned(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    # Group rows of a partitioned write by partition value, letting adaptive
+    # execution split large values and merge small ones, so each partition
+    # folder gets a few well-sized files instead of one file per task.
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def ddl(schema: T.StructType) -> str:
     """Column list of ``schema`` for ``CREATE TABLE``."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

@@ -53,7 +53,8 @@ def dedupe_stream(events: DataFrame, wh: Warehouse, checkpoint: str, gap_seconds
                 return
             context = F.col(DAY).between(F.date_sub(F.lit(touched[0]), days_back), F.lit(touched[-1]))
             rows = new
-            if wh.exists(table):
+            existing = wh.exists(table)
+            if existing:
                 rows = wh.table(table).where(context).select(*columns).unionByName(new).distinct()
             flagged = (
                 flag_rows(rows, keys, gap_seconds)
@@ -61,8 +62,10 @@ def dedupe_stream(events: DataFrame, wh: Warehouse, checkpoint: str, gap_seconds
                 .where(F.col(DAY).isin(touched))
                 .select(*columns, "_keep", DAY)
             )
-            # Materialise before overwriting the partitions it was read from.
-            wh.overwrite_partitions(flagged.checkpoint(eager=True), table, [DAY])
+            if existing:
+                # Materialise before overwriting the partitions it was read from.
+                flagged = flagged.checkpoint(eager=True)
+            wh.overwrite_partitions(flagged, table, [DAY])
         finally:
             new.unpersist()
 
