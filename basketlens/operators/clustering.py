@@ -46,6 +46,8 @@ MAX_K = 10
 SEGMENTS = 5
 RESTARTS = 10
 MAX_ITER = 300
+# Lloyd iterations stop when no centre moves further than this.
+TOLERANCE = 1e-4
 DIGITS = 6
 
 
@@ -81,7 +83,8 @@ def fit_best(points: DataFrame, k: int, restarts: int = RESTARTS, seed: int = SE
     """Best of ``restarts`` MLlib k-means fits (lowest training cost)."""
     best = None
     for i in range(restarts):
-        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="cluster")
+        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=TOLERANCE, featuresCol="features",
+                    predictionCol="cluster")
         if weighted:
             km = km.setWeightCol("weight")
         model = km.fit(points)

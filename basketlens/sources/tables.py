@@ -217,3 +217,23 @@ def union_tables(frames: Sequence[DataFrame], empty: DataFrame) -> DataFrame:
 def query_warehouse(spark: SparkSession, sql: str) -> DataFrame:
     """Run a SQL query, including chained CTEs, over the catalog tables and views."""
     return spark.sql(sql)
+
+
+def replace_table(df: DataFrame, name: str, wh: Warehouse, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Drop and recreate table ``name`` with the rows of ``df`` (possibly none)."""
+    return wh.replace(df, name, partition_by)
+
+
+def append_table(df: DataFrame, name: str, wh: Warehouse) -> DataFrame:
+    """Insert the rows of ``df`` into table ``name``, by the table's column names."""
+    return wh.append(df, name)
+
+
+def rewrite_table(wh: Warehouse, name: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the rows of table ``name`` with a query over them."""
+    return wh.rewrite(name, transform)
+
+
+def discover_tables(wh: Warehouse, like: str) -> list[str]:
+    """Base tables whose names match the SQL LIKE pattern ``like``."""
+    return wh.discover(like)
