@@ -87,3 +87,17 @@ def test_approx_quartiles_within_rank_error(spark, sf001):
     for p, got in zip((0.25, 0.5, 0.75), (row["p25"], row["p50"], row["p75"])):
         ranks = [i + 1 for i, x in enumerate(prices) if x == got]
         assert ranks and min(abs(r - p * n) for r in ranks) <= 0.01 * n
+
+
+@pytest.mark.parametrize("seed,n,accuracy", [(0, 1, 100), (1, 2, 100), (2, 57, 10), (3, 5000, 50), (4, 20000, 100)])
+def test_exact_quantiles_match_numpy(spark, seed, n, accuracy):
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    # Heavy ties and a long tail, as prices have.
+    xs = np.round(np.exp(rng.normal(2, 1, size=n)), 1)
+    df = spark.createDataFrame([(float(x),) for x in xs] + [(None,)], "v double")
+    probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0)
+    row = D.exact_quantiles(df, "v", probs, accuracy=accuracy).first()
+    want = np.quantile(xs, probs)
+    assert [row[f"q{i}"] for i in range(len(probs))] == pytest.approx(list(want), rel=1e-12, abs=1e-12)
