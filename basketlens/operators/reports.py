@@ -183,7 +183,7 @@ SELECT event_type, count(*) AS event_count FROM event_log GROUP BY event_type
 
 EVENT_TYPE_SHARE_SQL = """
 SELECT event_type, count(*) AS event_count,
-       count(*) * 100.0 / (SELECT count(*) FROM event_log) AS pct
+       CAST(count(*) AS DOUBLE) * 100.0 / (SELECT count(*) FROM event_log) AS pct
 FROM event_log GROUP BY event_type
 """
 

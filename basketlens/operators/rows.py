@@ -29,13 +29,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def expand_counts(df: DataFrame, count_col: str, index_col: str | None = None,
-                  chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:
+                  chunk_rows: int | None = None) -> DataFrame:
     """Emit each row ``count_col`` times (rows with a count of 0 or less vanish).
 
     ``index_col``, when given, numbers the copies of a row 0, 1, 2, ...
     Rows with counts up to ``chunk_rows`` expand where they are; larger counts
     are split into chunks that are redistributed before they expand.
     """
+    chunk_rows = chunk_rows or EXPAND_CHUNK_ROWS
     n = F.col(count_col)
     small = df.where((n > 0) & (n <= chunk_rows)).withColumn("_first", F.lit(0).cast("long"))
     large = (

@@ -103,3 +103,29 @@ def test_heavy_copies_expand_in_chunks(events_df, spark):
     df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 0)], "k string, n long")
     out = expand_counts(df, "n", index_col="i", chunk_rows=3)
     assert sorted((r["k"], r["i"]) for r in out.collect()) == [("a", i) for i in range(7)] + [("b", 0)]
+
+
+def test_hot_product_and_heavy_copies(events_df, spark):
+    # One product holds most rows and one row is repeated far more often than
+    # one expansion chunk; results must stay whole and exact.
+    from datetime import timedelta
+
+    from basketlens.operators import rows as row_ops
+    from tests.conftest import BASE
+
+    hot = [(BASE + timedelta(seconds=2 * i), "view", 7, None, i % 50, None) for i in range(3000)]
+    copies = [(BASE, "cart", 7, None, 1, None)] * 2600
+    other = [(BASE + timedelta(seconds=i), "view", 8, None, 1, None) for i in range(5)]
+    ev = events_df(hot + copies + other)
+    saved = row_ops.EXPAND_CHUNK_ROWS
+    try:
+        row_ops.EXPAND_CHUNK_ROWS = 1000
+        kept = dedupe.dedupe_events(ev)
+        dropped = dedupe.dropped_duplicate_events(ev)
+        numbered = dedupe.number_events(ev)
+        assert kept.count() == 3000 + 1 + 1
+        assert bag(kept) + bag(dropped) == bag(ev)
+        cart = sorted(r["row_num"] for r in numbered.where("event_type = 'cart'").collect())
+        assert cart == list(range(1, 2601))
+    finally:
+        row_ops.EXPAND_CHUNK_ROWS = saved
