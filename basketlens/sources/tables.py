@@ -114,10 +114,15 @@ class Warehouse:
         cols = self.spark.catalog.listColumns(self.qualified(name))
         return [c.name for c in cols if c.isPartition]
 
-    def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``df`` the rows of table ``name``; the old rows stay until the write succeeds."""
+    def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
+                rebalance: bool = False) -> DataFrame:
+        """Make ``df`` the rows of table ``name``; the old rows stay until the write succeeds.
+
+        ``rebalance`` groups rows by partition value before writing (one more
+        shuffle), worth it only when tasks would otherwise write many small files.
+        """
         path = self._idle_slot(name)
-        writer = _partitioned(df, partition_by).write.mode("overwrite").format("parquet")
+        writer = (_partitioned(df, partition_by) if rebalance else df).write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
@@ -129,7 +134,7 @@ class Warehouse:
         target = self.table(name)
         path = self.location(name)
         partition_by = self.partition_columns(name)
-        rows = _partitioned(df.select(*target.columns), partition_by)
+        rows = df.select(*target.columns)
         writer = rows.write.mode("append").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -140,9 +145,13 @@ class Warehouse:
         return self.table(name)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> DataFrame:
-        """Write ``df`` into table ``name``, replacing only the partitions it holds."""
+        """Write ``df`` into table ``name``, replacing only the partitions it holds.
+
+        Used for small incremental writes, so rows are grouped by partition
+        value first: a few files per partition instead of one per task.
+        """
         if not self.exists(name):
-            return self.replace(df, name, partition_by)
+            return self.replace(df, name, partition_by, rebalance=True)
         path = self.location(name)
         target = self.table(name)
         (_partitioned(df.select(*target.columns), partition_by).write.mode("overwrite")

@@ -89,7 +89,7 @@ def versioned_sink(wh: Warehouse, name: str, keys: Sequence[str],
         wh.overwrite_partitions(batch.withColumn(VERSION, own), name, [VERSION])
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compacted = latest_versions(wh.table(name), keys).withColumn(VERSION, F.lit(2 * batch_id).cast("long"))
-            wh.replace(compacted, name, partition_by=[VERSION])
+            wh.replace(compacted, name, partition_by=[VERSION], rebalance=True)
     return write
 
 
