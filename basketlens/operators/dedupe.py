@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import seconds_interval
-from basketlens.operators.rows import expand_counts, join_null_safe
+from basketlens.operators.rows import expand_counts
 
 DEFAULT_KEYS = ("event_type", "product_id")
 PER_USER_KEYS = ("event_type", "product_id", "user_id")
@@ -107,20 +107,26 @@ def dropped_duplicate_events(events: DataFrame, keys: Sequence[str] = DEFAULT_KE
 
 
 def _bucket_context(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Distinct rows with ``_bucket``, the last time of the previous non-empty
-    bucket (``_last_before``) and the rows in earlier buckets (``_rows_before``)."""
-    rows = rows.withColumn("_bucket", time_bucket(F.col(TIME), width))
-    per_bucket = rows.groupBy(*keys, "_bucket").agg(F.max(TIME).alias("_last"), F.sum("_c").alias("_bucket_n"))
+    """Distinct rows with ``_key`` (the partition keys as one struct), ``_bucket``,
+    the last time of the previous non-empty bucket (``_last_before``) and the
+    number of rows in earlier buckets (``_rows_before``).
+
+    Structs compare null fields as equal, so ``_key`` joins like the keys with
+    null as a value of its own, and the join's partitioning on
+    (``_key``, ``_bucket``) is the one the row window needs next.
+    """
+    rows = rows.withColumn("_key", F.struct(*keys)).withColumn("_bucket", time_bucket(F.col(TIME), width))
+    per_bucket = rows.groupBy("_key", "_bucket").agg(F.max(TIME).alias("_last"), F.sum("_c").alias("_bucket_n"))
     # A window over the buckets of one partition: its size is the number of
     # buckets, bounded by the time span, never by the number of events.
-    wb = Window.partitionBy(*keys).orderBy("_bucket")
+    wb = Window.partitionBy("_key").orderBy("_bucket")
     per_bucket = per_bucket.select(
-        *keys, "_bucket",
+        "_key", "_bucket",
         F.lag("_last").over(wb).alias("_last_before"),
         F.coalesce(F.sum("_bucket_n").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_rows_before"),
     )
-    return join_null_safe(rows, per_bucket, keys, exact=["_bucket"])
+    return rows.join(per_bucket, ["_key", "_bucket"], "inner")
 
 
 def previous_event_time(events: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
@@ -134,7 +140,7 @@ def previous_event_time(events: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
     cols = events.columns
     width = bucket_seconds_for(DEFAULT_GAP_SECONDS, bucket_seconds)
     rows = _bucket_context(distinct_rows(events), keys, width)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(TIME, *_rest(events, keys))
+    w = Window.partitionBy("_key", "_bucket").orderBy(TIME, *_rest(events, keys))
     rows = rows.withColumn("_first_prev", F.coalesce(F.lag(TIME).over(w), F.col("_last_before")))
     # The first copy of a distinct row follows the row before it; its other
     # copies follow the first copy, at the same time.
@@ -156,7 +162,7 @@ def number_events(events: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
     cols = events.columns
     width = bucket_seconds_for(DEFAULT_GAP_SECONDS, bucket_seconds)
     rows = _bucket_context(distinct_rows(events), keys, width)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(TIME, *_rest(events, keys))
+    w = Window.partitionBy("_key", "_bucket").orderBy(TIME, *_rest(events, keys))
     before = F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ranged = rows.withColumn("_start", F.col("_rows_before") + before)
     out = expand_counts(ranged, "_c", index_col="_copy")

@@ -12,6 +12,8 @@ from pyspark.errors import PySparkException
 
 from basketlens.sources import csv_files
 
+# File contents below are made up for the tests, including the unreadable
+# product id "abc" and the malformed lines.
 HEADER = "event_time,event_type,product_id,price,user_id,user_session\n"
 UUID = "0C7C1A6F-23CB-4A44-BDF2-B086C2F73B8F"
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from basketlens.schemas import RAW_EVENT_LINE_SCHEMA
 from basketlens.sources import event_files
 
+# Session ids and field values below are made up for the tests, including the
+# deliberately unreadable ones ("abc", "n/a", "12a", "xyz").
 GOOD_UUID = "0c7c1a6f-23cb-4a44-bdf2-b086c2f73b8f"
 
 
