@@ -86,16 +86,32 @@ def load_event_file_tables(wh: Warehouse, lines: DataFrame) -> DataFrame:
 
 
 def discover_event_tables(wh: Warehouse, pattern: str = event_files.MONTHLY_TABLE_PATTERN) -> list[str]:
-    """Loaded base tables whose names match the monthly pattern."""
-    return [n for n in wh.discover(pattern) if n not in (FILES_TABLE, REPORT_TABLE, MERGED_TABLE, FACT_TABLE)]
+    """Names of the loaded per-file tables that match the monthly pattern.
+
+    Read from the file report, so a loaded file whose name the catalog cannot
+    hold is found too.
+    """
+    report = wh.table(REPORT_TABLE)
+    found = report.where(F.col("loaded") & F.col("table_name").like(pattern)).select("table_name").distinct()
+    return sorted(r["table_name"] for r in found.collect())
 
 
 def merge_event_tables(wh: Warehouse, pattern: str = event_files.MONTHLY_TABLE_PATTERN) -> DataFrame:
-    """``UNION ALL`` of the discovered monthly tables, written as the merged table."""
-    spark = wh.spark
-    empty = spark.createDataFrame([], EVENT_SCHEMA)
-    frames = [wh.table(n).select(*EVENT_COLUMNS) for n in discover_event_tables(wh, pattern)]
-    return wh.replace(union_tables(frames, empty), MERGED_TABLE)
+    """``UNION ALL`` of the loaded monthly tables, written as the merged table.
+
+    The per-file tables are partitions of one dataset, so the union is a
+    single scan that reads only the partitions whose name matches ``pattern``.
+    """
+    loaded = wh.table(FILES_TABLE).where(F.col("table_name").like(pattern))
+    return wh.replace(loaded.select(*EVENT_COLUMNS), MERGED_TABLE)
+
+
+def merge_catalog_tables(wh: Warehouse, pattern: str = event_files.MONTHLY_TABLE_PATTERN) -> DataFrame:
+    """``UNION ALL`` of every base table in the catalog whose name matches ``pattern``,
+    including ones left by earlier loads (the table-by-table way of merging)."""
+    empty = wh.spark.createDataFrame([], EVENT_SCHEMA)
+    names = [n for n in wh.discover(pattern) if n not in (FILES_TABLE, REPORT_TABLE, MERGED_TABLE, FACT_TABLE)]
+    return union_tables([wh.table(n).select(*EVENT_COLUMNS) for n in names], empty)
 
 
 def build_warehouse(spark: SparkSession, lines: DataFrame, items: DataFrame, wh: Warehouse,

@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_NAME = re.compile(r"^[a-z_][a-z0-9_]*$")
+_NAME = re.compile(r"^[a-z0-9_]+$")
 SLOTS = ("a", "b")
 
 
 def check_name(name: str) -> str:
-    """Lower-case ``name`` and check that it is a plain SQL identifier."""
+    """Lower-case ``name`` and check that the session catalog accepts it as a
+    table name (letters, digits and ``_``)."""
     folded = name.lower()
     if not _NAME.match(folded):
         raise ValueError(f"not a valid table name: {name!r}")
@@ -39,10 +40,10 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = check_name(database)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
 
     def qualified(self, name: str) -> str:
-        return f"{self.database}.{check_name(name)}"
+        return f"`{self.database}`.`{check_name(name)}`"
 
     def exists(self, name: str) -> bool:
         """Whether ``name`` is a table here, re-attaching it from its folder if needed."""

@@ -77,3 +77,17 @@ def test_incremental_append_matches_full_dedupe(spark, sf001):
     appended = Counter(map(tuple, W.append_event_month_job(spark, sf001).collect()))
     full = Counter(map(tuple, dedupe_events(event_log(spark, sf001)).collect()))
     assert appended == full
+
+
+def test_odd_file_names_still_load_and_merge(spark, wh):
+    from basketlens.schemas import RAW_EVENT_LINE_SCHEMA
+
+    # Made-up lines of two landed files, one with a hyphen in its name.
+    row = ("2022-10-01 00:00:00", "view", "5", "2.00", "7", "0c7c1a6f-23cb-4a44-bdf2-b086c2f73b8f")
+    lines = spark.createDataFrame([("data_2022-oct.csv", 2, *row), ("Data_2022_Nov.csv", 2, *row)],
+                                  RAW_EVENT_LINE_SCHEMA)
+    W.load_event_file_tables(wh, lines)
+    assert W.discover_event_tables(wh) == ["data_2022-oct", "data_2022_nov"]
+    assert W.merge_event_tables(wh).count() == 2
+    # The catalog holds only the name it accepts.
+    assert W.merge_catalog_tables(wh).count() == 1
