@@ -5,8 +5,9 @@ already written row redundant.  The stream keeps one table of every distinct
 row seen so far with its verdict (``_keep``), partitioned by event date.  A
 micro-batch can change verdicts only on the dates of its rows and up to one gap
 later, so it re-flags just those dates, reading the dates before them as
-context, and overwrites just those partitions.  Its work is proportional to the
-dates it touches, not to everything seen.  Re-flagging is a set union followed
+context, stages the result in a table (cutting its lineage from the partitions
+it replaces) and overwrites just those partitions.  Its work is proportional
+to the dates it touches, not to everything seen.  Re-flagging is a set union followed
 by the batch rule, so a replayed micro-batch changes nothing.
 """
 
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from basketlens.functions.columns import seconds_interval
 from basketlens.operators.dedupe import DEFAULT_GAP_SECONDS, DEFAULT_KEYS, TIME, flag_rows
 from basketlens.schemas import EVENT_COLUMNS
-from basketlens.session import checkpoint_root
 from basketlens.sources.tables import Warehouse
 from basketlens.streaming.sinks import checkpoint_for, run_to_completion, start, table_stream
 
@@ -41,7 +41,6 @@ def dedupe_stream(events: DataFrame, wh: Warehouse, checkpoint: str, gap_seconds
     gap = seconds_interval(gap_seconds)
     days_back = max(1, math.ceil(gap_seconds / 86400))
     spark = events.sparkSession
-    checkpoint_root(spark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = batch.select(*columns).distinct().persist()
@@ -63,8 +62,9 @@ def dedupe_stream(events: DataFrame, wh: Warehouse, checkpoint: str, gap_seconds
                 .select(*columns, "_keep", DAY)
             )
             if existing:
-                # Materialise before overwriting the partitions it was read from.
-                flagged = flagged.checkpoint(eager=True)
+                # Materialise before overwriting the partitions it was read
+                # from; the staging table's two slots are reused batch after batch.
+                flagged = wh.replace(flagged, f"{table}_staging")
             wh.overwrite_partitions(flagged, table, [DAY])
         finally:
             new.unpersist()
