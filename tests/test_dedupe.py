@@ -129,3 +129,19 @@ def test_hot_product_and_heavy_copies(events_df, spark):
         assert cart == list(range(1, 2601))
     finally:
         row_ops.EXPAND_CHUNK_ROWS = saved
+
+
+def test_hot_product_spreads_over_window_tasks(events_df, spark):
+    from datetime import timedelta
+
+    from tests.conftest import BASE
+
+    # One product, one event every 7 seconds for ten hours.
+    ev = events_df([(BASE + timedelta(seconds=7 * i), "view", 7, None, i, None) for i in range(5000)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        flagged = dedupe.flag_rows(ev.distinct()).withColumn("_task", F.spark_partition_id())
+        tasks = flagged.select("_task").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks > 1
