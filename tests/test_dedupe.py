@@ -145,3 +145,8 @@ def test_hot_product_spreads_over_window_tasks(events_df, spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert tasks > 1
+
+
+def test_window_columns_do_not_depend_on_buckets(real_events):
+    for op in (dedupe.number_events, dedupe.previous_event_time):
+        assert bag(op(real_events)) == bag(op(real_events, bucket_seconds=30))
