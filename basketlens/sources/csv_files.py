@@ -48,7 +48,34 @@ def read_event_csv(spark: SparkSession, path: str, multi_line: bool = False,
     allows quoted line breaks but stops large files from being split.
     """
     schema = T.StructType(RAW_EVENT_FIELDS.fields + [T.StructField(_CORRUPT, T.StringType())])
-    raw = _reader(spark, schema, multi_line).option("pathGlobFilter", glob).csv(path)
+    return _raw_lines(_reader(spark, schema, multi_line).option("pathGlobFilter", glob).csv(path))
+
+
+def read_event_csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                          glob: str = "*.csv") -> DataFrame:
+    """Raw event lines of CSV files as they land in ``folder``, as a stream.
+
+    The same dialect and columns as ``read_event_csv``; each file is read whole
+    within one micro-batch, so a file's lines are judged together.
+    """
+    schema = T.StructType(RAW_EVENT_FIELDS.fields + [T.StructField(_CORRUPT, T.StringType())])
+    reader = (
+        spark.readStream.schema(schema)
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", _NO_NULL_TOKEN)
+        .option("emptyValue", "")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", _CORRUPT)
+        .option("pathGlobFilter", glob)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _raw_lines(reader.csv(folder))
+
+
+def _raw_lines(raw: DataFrame) -> DataFrame:
     with_file = raw.select("*", F.col("_metadata.file_name").alias("source_file"))
     # A line with the wrong number of fields gets an event time that cannot
     # convert, so the typing rules reject its file like any other bad line.

@@ -75,3 +75,26 @@ def test_build_from_files(spark, landing):
     fact = {r["product_id"]: r for r in build_warehouse_from_files(spark, str(landing), str(items), wh).collect()}
     assert set(fact) == {1, 2, None, 3}
     assert (fact[1]["category_id"], fact[1]["brand"]) == (5, "acme") and fact[3]["brand"] is None
+
+
+def test_csv_files_stream_in(spark, landing, scratch):
+    import shutil
+
+    from basketlens.sources.tables import Warehouse
+    from basketlens.streaming.ingest import ingest_event_files
+
+    arrivals = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    wh = Warehouse(spark, f"{arrivals}_wh", "csv_stream")
+    checkpoint = f"{arrivals}_checkpoint"
+    files = sorted(p for p in landing.glob("*.csv"))
+
+    def run():
+        stream = csv_files.read_event_csv_stream(spark, str(arrivals), max_files_per_trigger=1)
+        return ingest_event_files(stream, wh, checkpoint)
+
+    shutil.copy(files[0], arrivals / files[0].name)
+    run()
+    for f in files[1:]:
+        shutil.copy(f, arrivals / f.name)
+    got = sorted((r["product_id"] or 0) for r in run().collect())
+    assert got == [0, 1, 2, 3]  # oct (three lines) and nov; the march file is rejected whole
