@@ -107,3 +107,12 @@ WHERE event_type = 'purchase'
   AND event_time BETWEEN TIMESTAMP '2022-10-01 00:00:00' AND TIMESTAMP '2023-02-28 23:59:59'
 ORDER BY event_time
 """
+
+CATEGORY_SALES_SQL = f"""
+SELECT category_code, brand, count(*) AS purchases,
+       CAST(coalesce(sum(price), 0) AS DECIMAL(29,2)) AS revenue, count(DISTINCT user_id) AS buyers
+FROM ({ENRICH_EVENTS_SQL})
+WHERE event_type = 'purchase'
+  AND event_time BETWEEN TIMESTAMP '2022-10-01 00:00:00' AND TIMESTAMP '2023-02-28 23:59:59'
+GROUP BY category_code, brand
+"""

@@ -120,6 +120,20 @@ def sales_trend_report(events: DataFrame) -> DataFrame:
     return daily.withColumn("avg_spend_per_customer", scaled_ratio("total_spend", "total_customers"))
 
 
+def category_sales(enriched: DataFrame) -> DataFrame:
+    """Per category code and brand (null a value of its own) in the reporting period:
+    purchase rows, revenue and distinct identified buyers."""
+    return (
+        period_purchases(enriched)
+        .groupBy("category_code", "brand")
+        .agg(
+            F.count(F.lit(1)).alias("purchases"),
+            F.coalesce(F.sum("price"), F.lit(0).cast("decimal(29,2)")).alias("revenue"),
+            F.count_distinct("user_id").alias("buyers"),
+        )
+    )
+
+
 def column_extent(df: DataFrame, col: str) -> DataFrame:
     """``min`` and ``max`` of one column."""
     return df.agg(F.min(col).alias("min"), F.max(col).alias("max"))

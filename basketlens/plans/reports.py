@@ -32,6 +32,12 @@ def purchases_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.project_purchases(enriched).orderBy("event_time")
 
 
+def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, revenue and buyers per category code and brand in the reporting period."""
+    period = reports.period_purchases(event_log(spark, data_dir))
+    return reports.category_sales(enrich.enrich_events(period, item_catalog(spark, data_dir)))
+
+
 def daily_purchase_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_purchase_count(event_log(spark, data_dir))
 
