@@ -99,19 +99,21 @@ def versioned_table(wh: Warehouse, name: str, keys: Sequence[str]) -> DataFrame:
 
 
 def run_to_completion(query: StreamingQuery) -> None:
-    """Process everything available now, then stop (a bounded run of a stream)."""
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    """Wait until the stream has processed everything that had arrived when it started."""
+    query.awaitTermination()
     if query.exception():
         raise query.exception()
 
 
-def start(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
-    return (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
+def start(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str,
+          available_now: bool = True) -> StreamingQuery:
+    """Start a ``foreachBatch`` stream.
+
+    ``available_now`` processes what has landed (in as many micro-batches as
+    the source's rate limits make) and then stops, for scheduled runs;
+    otherwise the stream keeps running until stopped.
+    """
+    writer = stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
