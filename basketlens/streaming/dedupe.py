@@ -14,6 +14,7 @@ by the batch rule, so a replayed micro-batch changes nothing.
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,9 @@ def dedupe_stream(events: DataFrame, wh: Warehouse, checkpoint: str, gap_seconds
             touched = sorted(r[DAY] for r in new.select(F.explode(reach).alias(DAY)).distinct().collect())
             if not touched:
                 return
-            context = F.col(DAY).between(F.date_sub(F.lit(touched[0]), days_back), F.lit(touched[-1]))
+            # Each touched date with the day(s) before it, as context.
+            context_days = sorted({d - timedelta(days=i) for d in touched for i in range(days_back + 1)})
+            context = F.col(DAY).isin(context_days)
             rows = new
             existing = wh.exists(table)
             if existing:
