@@ -47,3 +47,19 @@ def test_profile(events_df):
     assert (got[1]["events"], got[1]["purchases"], float(got[1]["total_spending"]), got[1]["avg_price"]) == (3, 2, 10.0, 10.0)
     assert (got[2]["purchases"], got[2]["total_spending"], got[2]["avg_price"]) == (0, None, None)
     assert got[2]["status"] == "New customer"
+
+
+def test_tier_edges_at_microsecond_precision(events_df):
+    from datetime import timedelta
+
+    just_inside = T - timedelta(days=30) + timedelta(microseconds=1)
+    edge = T - timedelta(days=30)
+    rows = [(T, "view", 1, None, 9, None),
+            (just_inside, "view", 1, None, 1, None), (T, "view", 1, None, 1, None),
+            (edge, "view", 1, None, 2, None), (T, "view", 1, None, 2, None),
+            (T - timedelta(days=100), "view", 1, None, 3, None), (T - timedelta(days=90), "view", 1, None, 3, None),
+            (T - timedelta(days=100), "view", 1, None, 4, None),
+            (T - timedelta(days=90) + timedelta(microseconds=1), "view", 1, None, 4, None)]
+    tiers = {r["user_id"]: r["status"] for r in S.lifecycle_tiers(events_df(rows)).collect()}
+    assert tiers[1] == "New customer" and tiers[2] == "Platino"
+    assert tiers[3] == "Inactive customer" and tiers[4] == "Plata"
