@@ -127,6 +127,8 @@ def test_hot_product_and_heavy_copies(events_df, spark):
         assert bag(kept) + bag(dropped) == bag(ev)
         cart = sorted(r["row_num"] for r in numbered.where("event_type = 'cart'").collect())
         assert cart == list(range(1, 2601))
+        prev = Counter(r["prev_time"] for r in dedupe.previous_event_time(ev).where("event_type = 'cart'").collect())
+        assert prev == Counter({None: 1, BASE: 2599})
     finally:
         row_ops.EXPAND_CHUNK_ROWS = saved
 
