@@ -33,6 +33,7 @@ from basketlens.operators import kmeans1d
 from basketlens.operators.filters import filter_event_type
 from basketlens.operators.kmeans1d import optimal_partition_1d
 from basketlens.operators.reports import purchases_per_user
+from basketlens.operators.rows import bounded_broadcast
 
 # The exact solver runs inside Spark tasks; shipping it by value lets those
 # tasks run it whether or not this package is installed on the executors.
@@ -166,8 +167,9 @@ def assign_clusters(df: DataFrame, feature_cols: Sequence[str], key_cols: Sequen
     """
     cols = list(feature_cols)
     if len(cols) == 1:
-        labels = optimal_labels_1d(df, cols[0], key_cols, k)
-        return df.join(labels, list(key_cols), "inner")
+        # One label per distinct value: counted, then broadcast within the bound.
+        labels = optimal_labels_1d(df, cols[0], key_cols, k).cache()
+        return df.join(bounded_broadcast(labels, labels.count()), list(key_cols), "inner")
     features = VectorAssembler(inputCols=cols, outputCol="features").transform(df).persist()
     try:
         model = fit_best(features.select("features"), k, restarts, seed, weighted=False)

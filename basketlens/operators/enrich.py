@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.operators.rows import bounded_broadcast
 from basketlens.schemas import ITEM_ATTRIBUTES, ITEM_SCHEMA
 from basketlens.sources.tables import add_missing_columns
 
@@ -44,12 +45,6 @@ def item_dimension(items: DataFrame) -> DataFrame:
     return best.select("product_id", *[F.col(f"_best.{a}").alias(a) for a in ITEM_ATTRIBUTES])
 
 
-def bounded_broadcast(df: DataFrame, upper_bound_rows: int, max_rows: int = BROADCAST_ITEM_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when ``upper_bound_rows`` (a proven bound on its
-    size) is within ``max_rows``; otherwise unchanged, for a shuffle join."""
-    return F.broadcast(df) if upper_bound_rows <= max_rows else df
-
-
 def enrich_events(events: DataFrame, items: DataFrame, item_rows: int | None = None,
                   max_broadcast_rows: int = BROADCAST_ITEM_ROWS) -> DataFrame:
     """Fill ``category_id``, ``category_code`` and ``brand`` of each event from its product.

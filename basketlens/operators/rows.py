@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 EXPAND_CHUNK_ROWS = 50_000
 
 
+# Rows up to which a side of a join with a counted size is broadcast.
+BROADCAST_ROWS = 500_000
+
+
+def bounded_broadcast(df: DataFrame, upper_bound_rows: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when ``upper_bound_rows`` (a proven bound on its
+    size) is within ``max_rows``; otherwise unchanged, for a shuffle join."""
+    return F.broadcast(df) if upper_bound_rows <= max_rows else df
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
                    exact: Sequence[str] = ()) -> DataFrame:
     """Equi-join on ``keys`` where null equals null, plus plain equality on ``exact``.
