@@ -72,7 +72,7 @@ def dedupe_stream(events: DataFrame, wh: Warehouse, checkpoint: str, gap_seconds
         finally:
             new.unpersist()
 
-    run_to_completion(start(events, "append", write, checkpoint))
+    run_to_completion(start(events, "append", write, checkpoint, wh=wh))
     if not wh.exists(table):
         return spark.createDataFrame([], events.schema)
     return clean_rows(wh, table, columns)

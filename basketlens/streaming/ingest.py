@@ -44,7 +44,7 @@ def ingest_event_files(lines: DataFrame, wh: Warehouse, checkpoint: str,
         finally:
             batch.unpersist()
 
-    run_to_completion(start(lines, "append", write, checkpoint))
+    run_to_completion(start(lines, "append", write, checkpoint, wh=wh))
     if not wh.exists(merged_table):
         return lines.sparkSession.createDataFrame([], EVENT_SCHEMA)
     return wh.table(merged_table).select(*EVENT_COLUMNS)

@@ -34,7 +34,7 @@ from basketlens.streaming.sinks import (
 def event_mix(events: DataFrame, wh: Warehouse, checkpoint: str, table: str = "stream_event_mix") -> DataFrame:
     """Event-type counts (complete mode: one row per type)."""
     counts = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count"))
-    run_to_completion(start(counts, "complete", replace_sink(wh, table), checkpoint))
+    run_to_completion(start(counts, "complete", replace_sink(wh, table), checkpoint, wh=wh))
     return wh.table(table)
 
 
@@ -47,7 +47,7 @@ def buyer_days(events: DataFrame, wh: Warehouse, checkpoint: str,
         .agg(F.sum("price").alias("spend"))
     )
     keys = ["date", "user_id"]
-    run_to_completion(start(per_buyer_day, "update", versioned_sink(wh, table, keys), checkpoint))
+    run_to_completion(start(per_buyer_day, "update", versioned_sink(wh, table, keys), checkpoint, wh=wh))
     return versioned_table(wh, table, keys)
 
 
@@ -66,7 +66,7 @@ def activity_spans(events: DataFrame, wh: Warehouse, checkpoint: str,
     spans = events.groupBy("user_id").agg(
         F.min("event_time").alias("first_purchase_time"), F.max("event_time").alias("last_purchase_time")
     )
-    run_to_completion(start(spans, "update", versioned_sink(wh, table, ["user_id"]), checkpoint))
+    run_to_completion(start(spans, "update", versioned_sink(wh, table, ["user_id"]), checkpoint, wh=wh))
     return versioned_table(wh, table, ["user_id"])
 
 
@@ -77,7 +77,7 @@ def frequency_monetary(events: DataFrame, wh: Warehouse, checkpoint: str,
     totals = filter_event_type(events).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("purchase_count"), F.sum("price").alias("total_spending")
     )
-    run_to_completion(start(totals, "update", versioned_sink(wh, table, ["user_id"]), checkpoint))
+    run_to_completion(start(totals, "update", versioned_sink(wh, table, ["user_id"]), checkpoint, wh=wh))
     kept = versioned_table(wh, table, ["user_id"])
     return kept.where((F.col("total_spending") < F.lit(spend_below)) & (F.col("purchase_count") <= max_count))
 

@@ -13,6 +13,7 @@ nor double-counts rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,25 @@ def checkpoint_for(spark: SparkSession, data_dir: str, query: str) -> str:
     return f"{checkpoint_root(spark)}/basketlens_{tag}/{STATE_VERSION}/{query}"
 
 
+def warehouse_checkpoint(wh: Warehouse, checkpoint: str, query: str) -> str:
+    """The checkpoint folder under ``checkpoint`` that belongs to this warehouse.
+
+    A generation id kept inside the warehouse names the folder, so a warehouse
+    that was removed and rebuilt starts from fresh stream state instead of
+    resuming progress whose result tables are gone.
+    """
+    marker = f"{wh.root}/_streams/{query}"
+    try:
+        row = wh.spark.read.text(marker).first()
+        generation = row["value"] if row else None
+    except Exception:  # no marker yet: this warehouse has not run the stream
+        generation = None
+    if not generation:
+        generation = uuid.uuid4().hex[:12]
+        wh.spark.createDataFrame([(generation,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    return f"{checkpoint.rstrip('/')}/{generation}"
+
+
 def replace_sink(wh: Warehouse, name: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` writer that makes each complete-mode result the table's rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -106,13 +126,15 @@ def run_to_completion(query: StreamingQuery) -> None:
 
 
 def start(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str,
-          available_now: bool = True) -> StreamingQuery:
+          available_now: bool = True, wh: Warehouse | None = None) -> StreamingQuery:
     """Start a ``foreachBatch`` stream.
 
     ``available_now`` processes what has landed (in as many micro-batches as
     the source's rate limits make) and then stops, for scheduled runs;
     otherwise the stream keeps running until stopped.
     """
+    if wh is not None:
+        checkpoint = warehouse_checkpoint(wh, checkpoint, checkpoint.rstrip("/").rsplit("/", 1)[-1])
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -104,3 +104,18 @@ def test_versioned_sink_compacts_and_replays(spark, scratch):
     assert got == {1: 9, 2: 3, None: 4}
     # The replay of batch 2 is compacted again (three keys), then batch 3 adds one version.
     assert wh.table("totals").count() == 4
+
+
+def test_fresh_warehouse_with_old_checkpoint_reprocesses(spark, landed):
+    folder, events = landed
+    checkpoint = f"{folder}/ck_shared/event_mix"
+
+    def stream():
+        return spark.readStream.schema(EVENT_SCHEMA).parquet(f"{folder}/landing/p0")
+
+    part = spark.read.parquet(f"{folder}/landing/p0")
+    first = Warehouse(spark, f"{folder}/wh_first", "s_first")
+    assert rows(sreports.event_mix(stream(), first, checkpoint)) == rows(reports.event_type_counts(part))
+    assert rows(sreports.event_mix(stream(), first, checkpoint)) == rows(reports.event_type_counts(part))
+    rebuilt = Warehouse(spark, f"{folder}/wh_rebuilt", "s_rebuilt")
+    assert rows(sreports.event_mix(stream(), rebuilt, checkpoint)) == rows(reports.event_type_counts(part))
