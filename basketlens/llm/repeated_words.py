@@ -28,7 +28,8 @@ from basketlens.llm.slices import Slices, compressed, covered, keyed, mixed, unp
 WINDOW_WORDS = 50
 ROUNDS = 3
 RUN_WORDS, SYMBOL_WORDS = 4, 8
-NEIGHBOURS = 5
+NEIGHBOURS = 4
+CONTEXT_WORDS = 4
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -63,18 +64,25 @@ def recompress(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def landmarks(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The symbols with the smallest hash among some ``NEIGHBOURS`` in a row: names, starts, lengths."""
+    """The symbols with the smallest hash among some ``NEIGHBOURS`` in a row: names, starts, lengths.
+
+    Each comes with ``CONTEXT_WORDS`` words on either side, as short symbols
+    alone are often equal by chance.
+    """
     names, starts, lengths = recompress(words)
     order = mixed(names + np.uint64(ROUNDS))
     k = min(NEIGHBOURS, len(names))
     least = np.lib.stride_tricks.sliding_window_view(order, k).argmin(1)
     at = np.unique(least + np.arange(len(least)))
-    return names[at], starts[at], lengths[at]
+    starts, lengths = starts[at] - CONTEXT_WORDS, lengths[at] + 2 * CONTEXT_WORDS
+    whole = (starts >= 0) & (starts + lengths <= len(words))
+    starts, lengths = starts[whole], lengths[whole]
+    return Slices(words)(starts, starts + lengths), starts, lengths
 
 
 def surroundings(starts: np.ndarray, n: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For each landmark the first and last start of the windows that meet it before any other landmark."""
-    return np.concatenate([[0], starts[:-1] + 1]), np.minimum(starts, n - window)
+    return np.concatenate([[0], starts[:-1] + 1])[:len(starts)], np.minimum(starts, n - window)
 
 
 def landmark_rows(docs: DataFrame, window: int) -> DataFrame:
