@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A trailing zone designation on an event time: " UTC", "Z" or a numeric offset
-# such as "+01:00" or "-0500".  The zone is dropped and the written wall-clock
-# time kept.
-ZONE_SUFFIX = r"\s*(UTC|GMT|Z|[+-]\d{2}(:?\d{2})?)$"
+# A trailing zone designation on an event time: " UTC", "Z" or, behind a time of
+# day, a numeric offset such as "+01:00" or "-0500".  The zone is dropped and the
+# written wall-clock time kept.
+ZONE_NAME = r"\s*(UTC|GMT|Z)$"
+ZONE_OFFSET = r"(:[0-9.]+)\s*[+-]\d{2}(:?\d{2})?$"
 
 # Integer text: optional sign and digits, spaces allowed around it.
 INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
@@ -30,7 +31,7 @@ UUID_TEXT = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a
 
 def parse_event_time(text: Column) -> Column:
     """Zone-less timestamp of the written wall-clock time; null if unreadable."""
-    wall_clock = F.trim(F.regexp_replace(text, ZONE_SUFFIX, ""))
+    wall_clock = F.trim(F.regexp_replace(F.regexp_replace(text, ZONE_OFFSET, "$1"), ZONE_NAME, ""))
     return _try_cast(wall_clock, "timestamp_ntz")
 
 

@@ -49,7 +49,7 @@ def warehouse_for(spark: SparkSession, data_dir: str, root: str | None = None) -
 def write_fact_table(wh: Warehouse, fact: DataFrame, name: str = FACT_TABLE) -> DataFrame:
     """Replace table ``name`` with ``fact``, partitioned by event month; return its nine columns."""
     partitioned = fact.select(*FACT_COLUMNS).withColumn(MONTH_COLUMN, event_month("event_time"))
-    return wh.replace(partitioned, name, partition_by=[MONTH_COLUMN]).select(*FACT_COLUMNS)
+    return wh.replace(partitioned, name, partition_by=[MONTH_COLUMN], rebalance=True).select(*FACT_COLUMNS)
 
 
 def load_event_file_tables(wh: Warehouse, lines: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def load_event_file_tables(wh: Warehouse, lines: DataFrame) -> DataFrame:
             log.warning("rejected event file %s: %d invalid lines", row["source_file"], row["bad_lines"])
     loaded = [r["table_name"] for r in summary if r["loaded"]]
     wh.replace(event_files.load_event_files(lines, report), FILES_TABLE, partition_by=["table_name"])
-    base = wh.location(FILES_TABLE).rstrip("/")
+    base = wh.written[FILES_TABLE][-1]
     # Tables of files loaded earlier but rejected or gone now point into the
     # old dataset: drop them.
     for name in {r["table_name"] for r in before} - set(loaded):
@@ -214,11 +214,10 @@ def load_event_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_event_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw files, then list the loaded monthly tables the merge reads."""
-    wh = warehouse_for(spark, data_dir)
-    load_event_file_tables(wh, event_lines(spark, data_dir))
-    names = discover_event_tables(wh)
-    return spark.createDataFrame([(n,) for n in names], "table_name string")
+    """The monthly tables that a load of the raw files makes, and the merge reads."""
+    report = event_files.file_report(event_lines(spark, data_dir))
+    pattern = event_files.MONTHLY_TABLE_PATTERN
+    return report.where(F.col("loaded") & F.col("table_name").like(pattern)).select("table_name").distinct()
 
 
 def union_monthly_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,38 +238,22 @@ def quarantine_bad_event_lines_job(spark: SparkSession, data_dir: str) -> DataFr
     return wh.replace(event_files.bad_event_lines(event_lines(spark, data_dir)), QUARANTINE_TABLE)
 
 
-# An analyst's query with chained common table expressions: shoppers per
-# lifecycle tier, measured back from the latest event.
-LIFECYCLE_TIERS_BY_SQL = """
-WITH spans AS (
-  SELECT user_id, min(event_time) AS first_time, max(event_time) AS last_time
-  FROM events GROUP BY user_id
-), anchor AS (
-  SELECT max(event_time) AS t FROM events
-), tiers AS (
-  SELECT s.user_id,
-         CASE WHEN s.first_time > a.t - INTERVAL 30 DAYS THEN 'New customer'
-              WHEN s.last_time <= a.t - INTERVAL 90 DAYS THEN 'Inactive customer'
-              WHEN s.last_time > a.t - INTERVAL 30 DAYS THEN 'Platino'
-              WHEN s.last_time > a.t - INTERVAL 60 DAYS THEN 'Oro'
-              WHEN s.last_time > a.t - INTERVAL 90 DAYS THEN 'Plata'
-              ELSE 'Bronce' END AS status
-  FROM spans s CROSS JOIN anchor a
+# An analyst's query with chained common table expressions: the five brands
+# that earn most in each month.
+TOP_BRANDS_BY_MONTH = """
+WITH sales AS (
+  SELECT CAST(date_trunc('month', event_time) AS DATE) AS month, brand, count(*) AS purchases, sum(price) AS revenue
+  FROM {event_fact} WHERE event_type = 'purchase' AND brand IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY revenue DESC, brand) AS place FROM sales
 )
-SELECT status AS tier,
-       CASE WHEN status IN ('Platino', 'Oro', 'Plata') THEN 'Loyal customer' ELSE status END AS status,
-       count(*) AS total
-FROM tiers GROUP BY 1, 2
+SELECT month, CAST(place AS BIGINT) AS place, brand, purchases, revenue FROM ranked WHERE place <= 5
 """
 
 
-def warehouse_sql_query_job(spark: SparkSession, data_dir: str, sql: str = LIFECYCLE_TIERS_BY_SQL) -> DataFrame:
-    """Run an analyst's SQL over the event table, registered as the view ``events``."""
-    from basketlens.sources.tables import query_warehouse
-
-    event_log(spark, data_dir).createOrReplaceTempView("events")
-    item_catalog(spark, data_dir).createOrReplaceTempView("items")
-    return query_warehouse(spark, sql)
+def warehouse_sql_query_job(spark: SparkSession, data_dir: str, sql: str = TOP_BRANDS_BY_MONTH) -> DataFrame:
+    """Run an analyst's SQL over the cleaned and enriched events, which it calls ``{event_fact}``."""
+    return spark.sql(sql, event_fact=dedupe_and_enrich_job(spark, data_dir))
 
 
 def _composed_sql() -> dict[str, str]:
@@ -286,3 +269,4 @@ def _composed_sql() -> dict[str, str]:
 # Reference SQL of the composed jobs (DuckDB dialect).
 DEDUPE_AND_ENRICH_SQL = _composed_sql()["dedupe_and_enrich"]
 BUILD_WAREHOUSE_SQL = _composed_sql()["build_warehouse"]
+WAREHOUSE_SQL_QUERY_SQL = TOP_BRANDS_BY_MONTH.replace("{event_fact}", f"({DEDUPE_AND_ENRICH_SQL})")

@@ -139,7 +139,7 @@ TYPED_EVENT_LINES_SQL = r"""
 WITH raw AS (SELECT * FROM event_lines WHERE source_file LIKE '%.csv'),
 t AS (
   SELECT *,
-    TRY_CAST(trim(regexp_replace(event_time, '\s*(UTC|GMT|Z|[+-]\d{2}(:?\d{2})?)$', '')) AS TIMESTAMP) AS t_event_time,
+    TRY_CAST(trim(regexp_replace(regexp_replace(event_time, '(:[0-9.]+)\s*[+-]\d{2}(:?\d{2})?$', '\1'), '\s*(UTC|GMT|Z)$', '')) AS TIMESTAMP) AS t_event_time,
     CASE WHEN regexp_full_match(product_id, '\s*[+-]?\d+\s*') THEN TRY_CAST(trim(product_id) AS INTEGER) END AS t_product_id,
     CASE WHEN regexp_full_match(regexp_replace(price, '[$,]', '', 'g'), '\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*')
          THEN TRY_CAST(trim(regexp_replace(price, '[$,]', '', 'g')) AS DECIMAL(19,2)) END AS t_price,

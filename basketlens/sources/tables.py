@@ -1,27 +1,34 @@
 """Warehouse tables in the session catalog, stored as Parquet.
 
 A ``Warehouse`` is one catalog database whose tables live under a root
-folder.  Each table has two storage slots, ``a`` and ``b``.  Replacing a
-table writes the new rows into the slot not in use and only then points the
-catalog at it, so the old rows stay readable until the new ones are in place,
-and a job may rewrite a table from its own contents.  A rerun overwrites the
-idle slot, so rows are never added twice.
-
-The slot in use is also recorded next to the slots (``_current``), so a new
-session re-attaches the tables of an existing warehouse folder.
+folder.  Every replacement of a table goes to a new folder of its own, and only
+then is the catalog pointed at it.  So jobs may run at the same time: each reads
+the version it started with or the one it wrote, never a half-written mix, and a
+job may rewrite a table from its own contents.
+
+Version folders sort by time, so a new session re-attaches the tables of an
+existing warehouse folder by their latest complete version.
 """
 
 from __future__ import annotations
 
 import re
+import threading
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
+
 _NAME = re.compile(r"^[a-z0-9_]+$")
-SLOTS = ("a", "b")
+# Versions of a table that one Warehouse object leaves standing of those it wrote itself.
+KEPT_VERSIONS = 3
+# Sessions of one process share a catalog: a table is dropped and created in one go.
+_CATALOG = threading.RLock()
 
 
 def check_name(name: str) -> str:
@@ -40,6 +47,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = check_name(database)
+        self.written: dict[str, list[str]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
 
     def qualified(self, name: str) -> str:
@@ -49,24 +57,27 @@ class Warehouse:
         """Whether ``name`` is a table here, re-attaching it from its folder if needed."""
         if self.spark.catalog.tableExists(self.qualified(name)):
             return True
-        slot = self._recorded_slot(name)
-        if slot is None:
+        path = self._latest_version(name)
+        if path is None:
             return False
-        path = f"{self.root}/{check_name(name)}/{slot}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING parquet LOCATION '{path}'")
-        if self.partition_columns(name):
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+        with _CATALOG:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING parquet LOCATION '{path}'")
+            if any(c.isPartition for c in self.spark.catalog.listColumns(self.qualified(name))):
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
         return True
 
-    def _pointer(self, name: str) -> str:
-        return f"{self.root}/{check_name(name)}/_current"
+    def _files(self, path: str):
+        """Hadoop path and file system of ``path``."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop, hadoop.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _recorded_slot(self, name: str) -> str | None:
-        try:
-            row = self.spark.read.text(self._pointer(name)).first()
-        except Exception:  # no pointer written yet: the table was never created here
+    def _latest_version(self, name: str) -> str | None:
+        """Folder of the latest version of ``name`` that was written to its end."""
+        folder, files = self._files(f"{self.root}/{check_name(name)}")
+        if not files.exists(folder):
             return None
-        return row["value"] if row and row["value"] in SLOTS else None
+        done = [s.getPath().getParent() for s in files.globStatus(self._files(f"{folder}/v*/_SUCCESS")[0]) or []]
+        return max((p.toString() for p in done), default=None)
 
     def location(self, name: str) -> str | None:
         """Storage folder the catalog entry of ``name`` points at, if registered."""
@@ -79,13 +90,16 @@ class Warehouse:
         )
         return rows[0]["data_type"] if rows else None
 
-    def _idle_slot(self, name: str) -> str:
-        current = self.location(name) or ""
-        base = f"{self.root}/{check_name(name)}"
-        for slot in SLOTS:
-            if not current.rstrip("/").endswith(f"/{check_name(name)}/{slot}"):
-                return f"{base}/{slot}"
-        return f"{base}/{SLOTS[0]}"
+    def _new_version(self, name: str) -> str:
+        return f"{self.root}/{check_name(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def _drop_old_versions(self, name: str, path: str) -> None:
+        """Delete versions that this object wrote itself and has since replaced several times."""
+        own = self.written.setdefault(name, [])
+        own.append(path)
+        while len(own) > KEPT_VERSIONS:
+            folder, files = self._files(own.pop(0))
+            files.delete(folder, True)
 
     def register(self, name: str, path: str, schema: T.StructType | None = None,
                  partition_by: Sequence[str] = ()) -> None:
@@ -95,19 +109,13 @@ class Warehouse:
         reads file footers to infer it.
         """
         qualified = self.qualified(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         columns = f" ({ddl(schema)})" if schema is not None else ""
         parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by and schema else ""
-        self.spark.sql(f"CREATE TABLE {qualified}{columns} USING parquet{parts} LOCATION '{path}'")
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-
-    def _register(self, name: str, path: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
-        self.register(name, path, schema, partition_by)
-        slot = path.rstrip("/").rsplit("/", 1)[-1]
-        if slot in SLOTS:
-            pointer = self.spark.createDataFrame([(slot,)], "value string").coalesce(1)
-            pointer.write.mode("overwrite").text(self._pointer(name))
+        with _CATALOG:
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            self.spark.sql(f"CREATE TABLE {qualified}{columns} USING parquet{parts} LOCATION '{path}'")
+            if partition_by:
+                self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
 
     def partition_columns(self, name: str) -> list[str]:
         if not self.exists(name):
@@ -117,18 +125,19 @@ class Warehouse:
 
     def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
                 rebalance: bool = False) -> DataFrame:
-        """Make ``df`` the rows of table ``name``; the old rows stay until the write succeeds.
+        """Make ``df`` the rows of table ``name`` and return them, read from the folder just written.
 
         ``rebalance`` groups rows by partition value before writing (one more
         shuffle), worth it only when tasks would otherwise write many small files.
         """
-        path = self._idle_slot(name)
+        path = self._new_version(name)
         writer = (_partitioned(df, partition_by) if rebalance else df).write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        self._register(name, path, df.schema, partition_by)
-        return self.table(name)
+        self.register(name, path, df.schema, partition_by)
+        self._drop_old_versions(name, path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """``INSERT INTO name SELECT <its columns> FROM df``."""

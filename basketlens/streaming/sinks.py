@@ -33,10 +33,11 @@ STATE_VERSION = "v3"
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema=EVENT_SCHEMA,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The Parquet table ``name`` of ``data_dir`` read as a stream of arriving files."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # As a pattern, the path may name one file or a folder of part files.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

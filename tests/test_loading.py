@@ -81,3 +81,14 @@ def test_loaded_lines_sum_to_loaded_rows(spark, sf001):
     report = event_files.file_report(raw)
     loaded_lines = report.where("loaded").agg(F.sum("lines")).first()[0]
     assert event_files.load_event_files(raw).count() == loaded_lines
+
+
+def test_dates_without_a_time_keep_their_day(spark):
+    from pyspark.sql import functions as F
+
+    from basketlens.functions.parsing import parse_event_time
+
+    texts = ["2022-10-15", "2022-10-15 UTC", "2022-10-15 08:00:00-05:00", "2022-10-15 08:00:00 +0100", "2022-10-15 08:00:00 UTC"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_event_time(F.col("t")).cast("string")).collect()]
+    assert got == ["2022-10-15 00:00:00"] * 2 + ["2022-10-15 08:00:00"] * 3

@@ -119,3 +119,14 @@ def test_fresh_warehouse_with_old_checkpoint_reprocesses(spark, landed):
     assert rows(sreports.event_mix(stream(), first, checkpoint)) == rows(reports.event_type_counts(part))
     rebuilt = Warehouse(spark, f"{folder}/wh_rebuilt", "s_rebuilt")
     assert rows(sreports.event_mix(stream(), rebuilt, checkpoint)) == rows(reports.event_type_counts(part))
+
+
+def test_tables_of_several_part_files_stream_whole(spark, sf001, scratch):
+    from basketlens.operators.reports import event_type_counts
+    from basketlens.plans.inputs import event_log
+    from basketlens.streaming.reports import streaming_event_mix
+
+    rows = event_log(spark, sf001)
+    rows.repartition(5).write.parquet(f"{scratch}/parts/event_log.parquet")
+    got = streaming_event_mix(spark, f"{scratch}/parts")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, event_type_counts(rows).collect()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,15 @@ def test_added_columns_and_reattach(spark, wh):
     assert wh.exists("ids") and wh.table("ids").count() == 3
 
 
+def test_jobs_at_the_same_time_read_whole_tables(spark, sf001):
+    with ThreadPoolExecutor(4) as pool:
+        jobs = [W.load_event_files_job, W.discover_event_tables_job, W.union_monthly_events_job, W.load_event_files_job]
+        counts = [f.result() for f in [pool.submit(lambda job, s: job(s, sf001).count(), job, session)
+                                       for job, session in zip(jobs, [spark, spark, spark, spark.newSession()])]]
+    alone = [job(spark, sf001).count() for job in jobs]
+    assert counts == alone and alone[0] > 0
+
+
 def test_discover_uses_like(spark, wh):
     for name in ["data_2022_oct", "datax2023", "backfill_q4"]:
         wh.replace(spark.range(1), name)

@@ -92,7 +92,7 @@ def test_rfm_segments_cover_every_buyer(events):
     assert 1 < len({r["cluster"] for r in segs}) <= 5
 
 
-def test_large_days_use_the_sketch(spark):
+def test_buyers_of_large_small_and_anonymous_days(spark):
     from datetime import datetime
     from decimal import Decimal
 
@@ -100,6 +100,8 @@ def test_large_days_use_the_sketch(spark):
 
     rows = [(datetime(2022, 11, 1, 12), "purchase", 1, Decimal("1.00"), u, None) for u in range(3000)]
     rows += [(datetime(2022, 11, 2, 12), "purchase", 1, Decimal("1.00"), u, None) for u in (1, 2, 2, None)]
+    rows += [(datetime(2022, 11, 3, 12), "purchase", 1, Decimal("1.00"), None, None)]
     got = {r["date"].day: r for r in distributions.approx_daily_buyers(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()}
+    assert got[3]["buyers_estimate"] == 0
     assert got[2]["buyers_estimate"] == 2 and got[2]["purchases"] == 4
     assert abs(got[1]["buyers_estimate"] - 3000) <= 0.05 * 3000
