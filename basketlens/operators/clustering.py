@@ -1,19 +1,12 @@
 """Feature scaling and k-means segmentation.
 
 Features are z-scores with the population deviation (a constant feature maps
-to 0).  Shoppers with equal features are the same point, so clustering works
-on the distinct feature values weighted by how many shoppers share them: the
-same cost function on far fewer points, computed by a grouped aggregate.
-
-On one feature the k-means optimum is exact: optimal clusters are contiguous
-runs of the sorted values, found by dynamic programming over the weighted
-distinct values (Wang and Song, "Ckmeans.1d.dp", The R Journal 3(2), 2011).
-Local search (MLlib's k-means|| and Lloyd iterations) lands well above that
-optimum on such data, so the one-feature jobs use the exact method; it runs in
-one task over the distinct values, whose number is bounded by the feature's
-value range (a purchase count), not by the number of shoppers.  Several
-features use MLlib ``KMeans`` on the per-shopper rows, best of several seeds,
-with the features cached once for all fits.
+to 0).  Spark groups the points into small cells of nearby points and keeps
+each cell's size, mean and inner spread.  Cells that spread too much for the
+wanted accuracy are split again, so a few thousand cells describe any number
+of shoppers.  ``kmeans_cells`` clusters the cells, and the centres then settle
+on all points: passes that sum the points nearest to each centre until no
+centre moves.  Only cells and centres reach the driver.
 """
 
 from __future__ import annotations
@@ -22,34 +15,27 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pyspark import cloudpickle
-
-from basketlens.operators import kmeans1d
 from basketlens.operators.filters import filter_event_type
-from basketlens.operators.kmeans1d import optimal_partition_1d
+from basketlens.operators.kmeans_cells import cluster_cells
 from basketlens.operators.reports import purchases_per_user
-from basketlens.operators.rows import bounded_broadcast
-
-# The exact solver runs inside Spark tasks; shipping it by value lets those
-# tasks run it whether or not this package is installed on the executors.
-cloudpickle.register_pickle_by_value(kmeans1d)
 
 # Business names given to segments by ascending mean purchase count.
 SEGMENT_NAMES = ("gold", "inactive", "new customer", "silver", "platinum")
 
-SEED = 42
 MAX_K = 10
 SEGMENTS = 5
-RESTARTS = 10
-MAX_ITER = 300
-# Lloyd iterations stop when no centre moves further than this.
-TOLERANCE = 1e-4
-DIGITS = 6
+# New cells per pass over the points.
+CELLS = 2048
+# Spread left inside the cells, as a share of the clustering cost: on one
+# feature it keeps the cost within 5% of the optimum.
+INNER_SPREAD = {1: 1e-4}
+INNER_SPREAD_MANY = 1e-2
+# Centres have settled when none moves further than this between two passes.
+TOLERANCE = 1e-6
+MAX_PASSES = 50
 
 
 def standardize(df: DataFrame, cols: Sequence[str], suffix: str = "_z") -> DataFrame:
@@ -70,119 +56,119 @@ def standardize_purchase_counts(events: DataFrame) -> DataFrame:
     return standardize(purchases_per_user(events), ["purchases"], "_z").withColumnRenamed("purchases_z", "z")
 
 
-def weighted_points(df: DataFrame, feature_cols: Sequence[str], key_cols: Sequence[str] = ()) -> DataFrame:
-    """Distinct feature vectors with ``weight``, the number of rows sharing them.
-
-    ``key_cols`` are carried along; they must be functions of the features.
+def _cell_statistics(cells: DataFrame, cols: Sequence[str]) -> pd.DataFrame:
+    """Per ``cell``: weight, mean, extent and inner sum of squares (a bounded number of rows)."""
+    stats = cells.groupBy("cell").agg(
+        F.count(F.lit(1)).cast("double").alias("weight"),
+        (F.count(F.lit(1)) * sum((F.var_pop(c) for c in cols), F.lit(0.0))).alias("inner"),
+        *[f(c).alias(f"{name}_{i}") for i, c in enumerate(cols)
+          for name, f in (("mean", F.avg), ("lo", F.min), ("hi", F.max))],
+    )
+    return stats.toPandas()
+
+
+def _split_cells(points: DataFrame, cols: Sequence[str], cells: pd.DataFrame, new_cells: int) -> DataFrame:
+    """The points of ``cells`` only, each cell cut into an equal-width grid over its extent."""
+    side = max(2, int((new_cells / len(cells)) ** (1 / len(cols))))
+    edges = [f"{name}_{i}" for i in range(len(cols)) for name in ("lo", "hi")]
+    boxes = cells[["cell", *edges]].assign(slot=np.arange(len(cells)))
+    boxes = points.sparkSession.createDataFrame(
+        boxes, ", ".join(["cell long", *[f"{e} double" for e in edges], "slot long"]))
+    place = F.col("slot")
+    for i, c in enumerate(cols):
+        width = F.col(f"hi_{i}") - F.col(f"lo_{i}")
+        step = F.when(width > 0, F.least(F.floor((F.col(c) - F.col(f"lo_{i}")) / width * side), F.lit(side - 1)))
+        place = place * side + F.coalesce(step, F.lit(0))
+    return points.join(F.broadcast(boxes), "cell").select(*cols, place.cast("long").alias("cell"))
+
+
+def summarize_points(points: DataFrame, cols: Sequence[str], k: int, new_cells: int = CELLS) -> pd.DataFrame:
+    """Cells that describe ``points`` well enough to cluster them into up to ``k`` groups.
+
+    Splitting goes on until the spread inside all cells is a small share of the
+    cost of ``k`` clusters, or zero: up to ``k`` distinct points are then told
+    apart exactly, however close they lie.
     """
-    grouped = df.groupBy(*key_cols, *feature_cols).agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    return VectorAssembler(inputCols=list(feature_cols), outputCol="features").transform(grouped)
-
-
-def fit_best(points: DataFrame, k: int, restarts: int = RESTARTS, seed: int = SEED,
-             max_iter: int = MAX_ITER, weighted: bool = True) -> KMeansModel:
-    """Best of ``restarts`` MLlib k-means fits (lowest training cost)."""
-    best = None
-    for i in range(restarts):
-        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=TOLERANCE, featuresCol="features",
-                    predictionCol="cluster")
-        if weighted:
-            km = km.setWeightCol("weight")
-        model = km.fit(points)
-        if best is None or model.summary.trainingCost < best.summary.trainingCost:
-            best = model
-    return best
-
-
-def within_cluster_ss_one(points: DataFrame, feature_cols: Sequence[str]) -> float:
-    """Weighted sum of squared deviations from the mean: the k = 1 cost."""
-    terms = []
-    for c in feature_cols:
-        terms += [F.sum(F.col("weight") * F.col(c) * F.col(c)).alias(f"sq_{c}"),
-                  F.sum(F.col("weight") * F.col(c)).alias(f"s_{c}")]
-    row = points.agg(F.sum("weight").alias("w"), *terms).first()
-    if not row["w"]:
-        return 0.0
-    return float(sum(row[f"sq_{c}"] - row[f"s_{c}"] ** 2 / row["w"] for c in feature_cols))
-
-
-def _one_group(points: DataFrame) -> DataFrame:
-    # All distinct values form one group: their number is bounded by the
-    # feature's value range, not by the number of rows.
-    return points.groupBy(F.lit(0).alias("_all"))
-
-
-def elbow_curve(scaled: DataFrame, feature_cols: Sequence[str] = ("z",), max_k: int = MAX_K,
-                restarts: int = 3, seed: int = SEED) -> DataFrame:
+    share = INNER_SPREAD.get(len(cols), INNER_SPREAD_MANY)
+    means = [f"mean_{i}" for i in range(len(cols))]
+    rows = points.select(*cols, F.lit(0).cast("long").alias("cell"))
+    fresh = _cell_statistics(rows, cols)
+    done = fresh.iloc[:0]
+    while True:
+        cells = pd.concat([done, fresh]) if len(done) else fresh
+        if not cells["inner"].sum() > 0:
+            return cells
+        cost = cluster_cells(cells[means].to_numpy(), cells["weight"].to_numpy(), k)[-1][1]
+        if cells["inner"].sum() <= share * cost:
+            return cells
+        coarse = fresh["inner"] > share * cost / (2 * max(len(cells), new_cells))
+        done = pd.concat([done, fresh[~coarse]]) if len(done) else fresh[~coarse]
+        rows = _split_cells(rows, cols, fresh[coarse], new_cells)
+        fresh = _cell_statistics(rows, cols)
+
+
+def elbow_curve(scaled: DataFrame, feature_cols: Sequence[str] = ("z",), max_k: int = MAX_K) -> DataFrame:
     """Within-cluster sum of squares for k = 1..max_k: ``k, wcss``.  It does not choose k.
 
-    One feature: the exact optimum for every k.  Several features: the best of
-    ``restarts`` MLlib fits, over the cached per-row feature vectors.
+    One summary of the points serves every k.  No points give no rows.
     """
     cols = list(feature_cols)
-    if len(cols) == 1:
-        col = cols[0]
-        hist = scaled.groupBy(col).agg(F.count(F.lit(1)).cast("double").alias("weight"))
-
-        def sweep(pdf: pd.DataFrame) -> pd.DataFrame:
-            pdf = pdf.sort_values(col)
-            x, w = pdf[col].to_numpy(float), pdf["weight"].to_numpy(float)
-            costs = [optimal_partition_1d(x, w, k)[1] for k in range(1, max_k + 1)]
-            return pd.DataFrame({"k": np.arange(1, max_k + 1, dtype=np.int32), "wcss": costs})
-
-        return _one_group(hist.select(col, "weight")).applyInPandas(sweep, "k int, wcss double")
-    features = VectorAssembler(inputCols=cols, outputCol="features").transform(scaled).select("features").persist()
+    points = scaled.select(*cols).persist()
     try:
-        curve = [(1, float(within_cluster_ss_one(scaled.select(*cols).withColumn("weight", F.lit(1.0)), cols)))]
-        for k in range(2, max_k + 1):
-            curve.append((k, float(fit_best(features, k, restarts, seed, weighted=False).summary.trainingCost)))
+        cells = summarize_points(points, cols, max_k)
     finally:
-        features.unpersist()
+        points.unpersist()
+    means = cells[[f"mean_{i}" for i in range(len(cols))]].to_numpy()
+    fits = cluster_cells(means, cells["weight"].to_numpy(), max_k) if len(cells) else []
+    curve = [(k, float(cost + cells["inner"].sum())) for k, (_, cost) in enumerate(fits, start=1)]
     return scaled.sparkSession.createDataFrame(curve, "k int, wcss double")
 
 
-def optimal_labels_1d(df: DataFrame, feature: str, key_cols: Sequence[str], k: int) -> DataFrame:
-    """``key_cols`` and ``cluster`` of every distinct value, from the exact 1-D k-means."""
-    keys = list(key_cols)
-    hist = df.groupBy(*keys, feature).agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    key_schema = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in keys)
-
-    def label(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(feature)
-        labels, _ = optimal_partition_1d(pdf[feature].to_numpy(float), pdf["weight"].to_numpy(float), k)
-        out = pdf[keys].copy()
-        out["cluster"] = labels.astype(np.int32)
-        return out
-
-    return _one_group(hist.select(*keys, feature, "weight")).applyInPandas(label, f"{key_schema}, cluster int")
-
-
-def assign_clusters(df: DataFrame, feature_cols: Sequence[str], key_cols: Sequence[str],
-                    k: int = SEGMENTS, restarts: int = RESTARTS, seed: int = SEED) -> DataFrame:
-    """Add ``cluster`` to every row of ``df``.
-
-    ``key_cols`` are the unscaled values the features derive from; labels are
-    joined back on them, never on computed doubles.  One feature: the exact
-    optimum.  Several: the best of ``restarts`` MLlib fits.
+def nearest_centre(cols: Sequence[str], centres: np.ndarray) -> Column:
+    """Index of the centre nearest to the point in ``cols`` (the lowest index on ties)."""
+    distances = [
+        F.struct(sum(((F.col(c) - F.lit(float(x))) * (F.col(c) - F.lit(float(x))) for c, x in zip(cols, centre)),
+                     F.lit(0.0)).alias("d"), F.lit(i).alias("i"))
+        for i, centre in enumerate(centres)
+    ]
+    return F.array_min(F.array(*distances))["i"]
+
+
+def settle_centres(points: DataFrame, cols: Sequence[str], centres: np.ndarray,
+                   max_passes: int = MAX_PASSES) -> np.ndarray:
+    """Move each centre to the mean of its nearest points until none moves."""
+    for _ in range(max_passes):
+        means = points.groupBy(nearest_centre(cols, centres).alias("cluster")).agg(*[F.avg(c) for c in cols])
+        moved = centres.copy()
+        for row in means.collect():
+            moved[row["cluster"]] = row[1:]
+        shift = np.abs(moved - centres).max()
+        centres = moved
+        if shift <= TOLERANCE:
+            break
+    return centres
+
+
+def assign_clusters(df: DataFrame, feature_cols: Sequence[str], k: int = SEGMENTS) -> DataFrame:
+    """Add ``cluster``, the nearest of at most ``k`` centres, to every row of ``df``.
+
+    ``df`` is cached, since both the passes of the fit and the result read it;
+    ``spark.catalog.clearCache()`` releases it once the result is written.
     """
     cols = list(feature_cols)
-    if len(cols) == 1:
-        # One label per distinct value: counted, then broadcast within the bound.
-        labels = optimal_labels_1d(df, cols[0], key_cols, k).cache()
-        return df.join(bounded_broadcast(labels, labels.count()), list(key_cols), "inner")
-    features = VectorAssembler(inputCols=cols, outputCol="features").transform(df).persist()
-    try:
-        model = fit_best(features.select("features"), k, restarts, seed, weighted=False)
-        return model.transform(features).drop("features").withColumn("cluster", F.col("cluster").cast("int"))
-    finally:
-        features.unpersist(blocking=False)
+    df = df.persist()
+    cells = summarize_points(df, cols, k)
+    if cells.empty:
+        return df.withColumn("cluster", F.lit(0))
+    means, weight = cells[[f"mean_{i}" for i in range(len(cols))]].to_numpy(), cells["weight"].to_numpy()
+    labels, _ = cluster_cells(means, weight, k)[-1]
+    centres = np.array([np.average(means[labels == c], axis=0, weights=weight[labels == c]) for c in np.unique(labels)])
+    return df.withColumn("cluster", nearest_centre(cols, settle_centres(df, cols, centres)))
 
 
-def kmeans_segments(events: DataFrame, k: int = SEGMENTS, restarts: int = RESTARTS,
-                    seed: int = SEED) -> DataFrame:
+def kmeans_segments(events: DataFrame, k: int = SEGMENTS) -> DataFrame:
     """Every shopper's segment from k-means on the scaled purchase count: ``user_id, purchases, cluster``."""
-    scaled = standardize_purchase_counts(events)
-    return assign_clusters(scaled, ["z"], ["purchases"], k, restarts, seed).select("user_id", "purchases", "cluster")
+    return assign_clusters(standardize_purchase_counts(events), ["z"], k).select("user_id", "purchases", "cluster")
 
 
 def rank_clusters(profile: DataFrame, by: str = "mean") -> DataFrame:
@@ -207,37 +193,42 @@ def segment_profile(assigned: DataFrame, names: Sequence[str] = SEGMENT_NAMES) -
     return name_clusters(rank_clusters(cluster_profile(assigned, "purchases")), names)
 
 
-def tier_count_clustering(counts: DataFrame, k: int = SEGMENTS, restarts: int = RESTARTS,
-                          seed: int = SEED, names: Sequence[str] = SEGMENT_NAMES) -> DataFrame:
-    """Cluster the tier totals into ``k`` groups and name each group by its rank.
+def tier_count_clustering(counts: DataFrame, names: Sequence[str] = SEGMENT_NAMES) -> DataFrame:
+    """Group the tier totals and name each group by its rank: ``tier, total, rank, name``.
 
-    Returns ``tier, total, rank, name``; groups rank by ascending mean total.
+    There are at most as many tiers as groups, so the best clustering gives
+    each distinct total a group of its own; groups rank by ascending total.
     """
-    scaled = standardize(counts, ["total"], "_z")
-    assigned = assign_clusters(scaled, ["total_z"], ["total"], k, restarts, seed)
-    means = assigned.groupBy("cluster").agg(F.avg("total").alias("_mean"))
-    ranked = means.withColumn("rank", F.dense_rank().over(Window.orderBy("_mean")).cast("int"))
-    named = name_clusters(ranked, names)
-    return assigned.join(named, "cluster").select("tier", "total", "rank", "name")
+    rank = F.dense_rank().over(Window.orderBy("total")).cast("int")
+    return name_clusters(counts.withColumn("rank", rank), names).select("tier", "total", "rank", "name")
 
 
-def rfm_kmeans_segments(events: DataFrame, k: int = SEGMENTS, restarts: int = 3,
-                        seed: int = SEED) -> DataFrame:
-    """Segments from k-means on scaled purchase count and total spend together.
+def shopper_value(events: DataFrame) -> DataFrame:
+    """Purchase count and total spend of every shopper, with their scaled values.
 
-    Over all shoppers with purchases (no spend or count limit); a shopper whose
-    purchases all lack a price has spend 0.
+    No spend or count limit; a shopper whose purchases all lack a price has spend 0.
     """
     per_user = filter_event_type(events).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("purchase_count"),
         F.coalesce(F.sum("price"), F.lit(0).cast("decimal(29,2)")).alias("total_spending"),
     )
-    scaled = standardize(per_user, ["purchase_count", "total_spending"], "_z")
-    out = assign_clusters(scaled, ["purchase_count_z", "total_spending_z"], ["purchase_count", "total_spending"],
-                          k, restarts, seed)
+    return standardize(per_user, ["purchase_count", "total_spending"], "_z")
+
+
+VALUE_FEATURES = ("purchase_count_z", "total_spending_z")
+
+
+def rfm_kmeans_segments(events: DataFrame, k: int = SEGMENTS) -> DataFrame:
+    """Segments from k-means on scaled purchase count and total spend together."""
+    out = assign_clusters(shopper_value(events), VALUE_FEATURES, k)
     return out.select("user_id", "purchase_count", "total_spending", "cluster")
 
 
+def rfm_elbow_curve(events: DataFrame, max_k: int = MAX_K) -> DataFrame:
+    """The elbow curve on scaled purchase count and total spend together."""
+    return elbow_curve(shopper_value(events), VALUE_FEATURES, max_k)
+
+
 PURCHASES_Z_SQL = """
 WITH p AS (SELECT user_id, count(*) AS purchases FROM event_log WHERE event_type = 'purchase' GROUP BY user_id),
 s AS (SELECT avg(purchases) AS m, stddev_pop(purchases) AS sd FROM p)

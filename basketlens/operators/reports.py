@@ -185,6 +185,26 @@ def frequency_monetary(events: DataFrame, spend_below: float = SPEND_BELOW,
     return per_user.where((F.col("total_spending") < F.lit(spend_below)) & (F.col("purchase_count") <= max_count))
 
 
+def session_funnel(events: DataFrame) -> DataFrame:
+    """Per session its first date and whether it viewed, carted and bought.
+
+    ``conversion`` is the share of the date's viewing sessions that also
+    bought, null on a date without any.  Rows without a session are left out.
+    """
+    def did(event_type: str) -> Column:
+        return F.coalesce(F.bool_or(F.col("event_type") == event_type), F.lit(False))
+
+    sessions = events.where(F.col("user_session").isNotNull()).groupBy("user_session").agg(
+        F.to_date(F.min("event_time")).alias("date"),
+        did("view").alias("viewed"), did("cart").alias("carted"), did("purchase").alias("bought"),
+    )
+    # A date holds very many sessions: aggregate them, and join the few daily
+    # rows back, rather than sorting whole dates for a window.
+    daily = sessions.groupBy(F.col("date").alias("_date")).agg(
+        F.avg(F.when(F.col("viewed"), F.col("bought").cast("double"))).alias("conversion"))
+    return sessions.join(daily, F.col("date").eqNullSafe(F.col("_date")), "left").drop("_date")
+
+
 PERIOD_PURCHASES_SQL = """
   SELECT * FROM event_log
   WHERE event_type = 'purchase'
@@ -267,3 +287,14 @@ SELECT user_id, count(*) AS purchase_count, CAST(sum(price) AS DECIMAL(29,2)) AS
 FROM event_log WHERE event_type = 'purchase' GROUP BY user_id
 HAVING sum(price) < 225 AND count(*) <= 40
 """
+
+SESSION_FUNNEL_SQL = """
+WITH s AS (
+  SELECT user_session, CAST(min(event_time) AS DATE) AS date,
+         coalesce(bool_or(event_type = 'view'), false) AS viewed,
+         coalesce(bool_or(event_type = 'cart'), false) AS carted,
+         coalesce(bool_or(event_type = 'purchase'), false) AS bought
+  FROM event_log WHERE user_session IS NOT NULL GROUP BY user_session
+)
+SELECT *, avg(CASE WHEN viewed THEN CAST(bought AS DOUBLE) END) OVER (PARTITION BY date) AS conversion FROM s
+"""

@@ -162,6 +162,16 @@ def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.rfm_kmeans_segments(event_log(spark, data_dir))
 
 
+def rfm_elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clustering cost by number of segments, on purchase count and spend together."""
+    return clustering.rfm_elbow_curve(event_log(spark, data_dir))
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each session did, and the daily share of viewing sessions that bought."""
+    return reports.session_funnel(event_log(spark, data_dir))
+
+
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.dedupe_events(event_log(spark, data_dir))
 

@@ -47,3 +47,17 @@ def test_basket_band(events_df):
             for u, p in [(1, "28.00"), (2, "43.00"), (3, "43.01"), (None, "30.00"), (4, "20.00"), (4, "36.00")]]
     band = sorted(r["user_id"] for r in R.users_in_price_band(events_df(rows)).collect())
     assert band == [1, 2, 4]
+
+
+def test_session_funnel(events_df):
+    day, later = datetime(2022, 10, 1, 23, 59), datetime(2022, 10, 2)
+    rows = [(day, "view", "a"), (day, "view", "b"), (later, "purchase", "b"), (day, "purchase", "c"),
+            (later, "Purchase", "d"), (later, None, "d"), (later, "cart", "e"), (later, "cart", "e"), (day, "view", None)]
+    funnel = R.session_funnel(events_df([(t, kind, 1, Decimal("1.00"), 1, s) for t, kind, s in rows]))
+    got = {r["user_session"]: tuple(r)[1:] for r in funnel.collect()}
+    first, second = date(2022, 10, 1), date(2022, 10, 2)
+    assert got == {
+        "a": (first, True, False, False, 0.5), "b": (first, True, False, True, 0.5),
+        "c": (first, False, False, True, 0.5),
+        "d": (second, False, False, False, None), "e": (second, False, True, False, None),
+    }

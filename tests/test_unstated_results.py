@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.operators import clustering, distributions, reports
-from basketlens.operators.kmeans1d import within_cluster_cost
+from basketlens.operators.kmeans_cells import within_cluster_cost
 from basketlens.plans.inputs import event_log
 
 
@@ -27,7 +27,7 @@ def brute_force_cost(x, w, k):
         labels = np.zeros(m, dtype=int)
         for c in cuts:
             labels[c:] += 1
-        best = min(best, within_cluster_cost(x, w, labels))
+        best = min(best, within_cluster_cost(x[:, None], w, labels))
     return best
 
 
