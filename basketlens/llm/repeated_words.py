@@ -20,7 +20,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from basketlens.llm.shared import Scratch, documents, texts_of
 from basketlens.llm.slices import Slices, compressed, covered, keyed, mixed, unpack
@@ -111,7 +110,7 @@ def window_rows(marked: DataFrame, window: int) -> DataFrame:
     """Windows that still need a look, and ranges of windows that are known to be repeated.
 
     ``marked`` has each document's shared landmarks and whether their
-    surroundings occur earlier.  A known range has its own random hash.
+    surroundings occur earlier.  A known range has no hash.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["hash", "doc_id", "row_key", "first", "last", "known"]
@@ -130,9 +129,8 @@ def window_rows(marked: DataFrame, window: int) -> DataFrame:
                 known = known[first[known] <= last[known]]
                 left = np.flatnonzero(near & ~covered(n, first[known], last[known] + 1))
                 hashes = Slices(words)(left, left + window)
-                own = mixed(first[known].astype(np.uint64) + np.uint64(key % 2**64))
                 size = len(left) + len(known)
-                parts.append((np.concatenate([hashes, own]).view(np.int64), np.full(size, doc_id), np.full(size, key),
+                parts.append((np.append(hashes, np.zeros(len(known), np.uint64)).view(np.int64), np.full(size, doc_id), np.full(size, key),
                               np.concatenate([left, first[known]]), np.concatenate([left, last[known]]),
                               np.arange(size) >= len(left)))
             columns = list(map(np.concatenate, zip(*parts))) if parts else [np.zeros(0, np.int64)] * 6
@@ -153,17 +151,27 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, with_text
     table gives no rows; other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "repeated-words")
-    same, alike = Window.partitionBy("name", "around"), Window.partitionBy("name")
-    rows = (landmark_rows(docs, window).repartition("name")
-            .withColumn("earlier", F.min("doc_id").over(same) < F.col("doc_id"))
-            .withColumn("shared", F.min("doc_id").over(alike) < F.max("doc_id").over(alike)))
-    marks = scratch.keep(rows.where("shared").groupBy("row_key").agg(F.collect_list(F.struct("start", "earlier")).alias("marks")),
-                         "marks")
+
+    def in_two_documents(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        """The keys that different documents share, with the first of these."""
+        ids = rows.groupBy(*keys).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+        return scratch.keep(ids.where("first_doc < last_doc").drop("last_doc"), name)
+
+    # Groups are summed up before they move and joined back to their members, so
+    # that a landmark or window in very many documents spreads over tasks.
+    every = scratch.keep(landmark_rows(docs, window), "landmarks")
+    shared = scratch.keep(every.join(in_two_documents(every, ["name"], "names"), "name", "left_semi"), "shared")
+    scratch.drop("landmarks")
+    alike = shared.join(in_two_documents(shared, ["name", "around"], "surroundings"), ["name", "around"], "left")
+    earlier = F.coalesce(F.col("first_doc") < F.col("doc_id"), F.lit(False)).alias("earlier")
+    marks = alike.select("row_key", "start", earlier).groupBy("row_key").agg(
+        F.collect_list(F.struct("start", "earlier")).alias("marks"))
     packed = compressed(docs)
-    looked = window_rows(packed.join(marks, "row_key"), window)
-    found = looked.withColumn("repeated", F.col("known") | (F.min("doc_id").over(Window.partitionBy("hash")) < F.col("doc_id")))
-    ranges = scratch.keep(found.where("repeated").groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("ranges")),
-                          "ranges")
+    looked = scratch.keep(window_rows(packed.join(marks, "row_key"), window), "windows")
+    unknown = looked.where("not known")
+    repeated = unknown.join(in_two_documents(unknown, ["hash"], "repeated"), "hash").where("first_doc < doc_id")
+    found = looked.where("known").select("row_key", "first", "last").union(repeated.select("row_key", "first", "last"))
+    ranges = scratch.keep(found.groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("ranges")), "ranges")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
