@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from basketlens.llm.shared import Scratch, documents, texts_of
 from basketlens.llm.slices import Slices, compressed, covered, keyed, mixed, unpack
@@ -111,21 +110,29 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, with_byte
     if window < SAMPLED + 2 * GRAM:
         raise ValueError(f"windows need at least {SAMPLED + 2 * GRAM} bytes")
     scratch = Scratch(docs.sparkSession, "repeated-bytes")
-    alike, same = Window.partitionBy("digit"), Window.partitionBy("digit", "next_digit")
-    rows = (suffix_rows(docs, window).repartition("digit")
-            .withColumn("copies", F.count("*").over(same))
-            .withColumn("number", F.row_number().over(same.orderBy("row_key", "first")))
-            .withColumn("differ", F.min("next_digit").over(alike) < F.max("next_digit").over(alike)))
+    # Groups are summed up before they move and joined back to their members, so
+    # that a group with very many of them spreads over tasks.
+    suffixes = scratch.keep(suffix_rows(docs, window), "suffixes")
+    several = scratch.keep(suffixes.groupBy("digit").agg(
+        F.count("*").alias("members"), (F.min("next_digit") < F.max("next_digit")).alias("differ"))
+        .where("members > 1").select("digit", "differ"), "several")
+    members = scratch.keep(suffixes.join(several, "digit"), "members")
+    scratch.drop("suffixes")
+    place = F.struct("row_key", "first", "windows")
+    equal = scratch.keep(members.groupBy("digit", "next_digit").agg(
+        F.count("*").alias("copies"), F.first("differ").alias("differ"), F.min(place).alias("one")), "equal")
+    known = (members.join(equal.where("copies > 1").select("digit", "next_digit"), ["digit", "next_digit"], "left_semi")
+             .select("row_key", "first", "windows"))
     # Of equal members one stands for all in the last pass.
-    rows = scratch.keep(rows.withColumn("open", F.col("differ") & (F.col("number") == 1))
-                        .where("copies > 1 or open").select("digit", "row_key", "first", "windows", "copies", "open"), "suffixes")
+    marks = (equal.where("differ").select("digit", "one.*").groupBy("row_key")
+             .agg(F.collect_list(F.struct("digit", "first", "windows")).alias("marks")))
     packed = compressed(docs)
-    marks = rows.where("open").groupBy("row_key").agg(F.collect_list(F.struct("digit", "first", "windows")).alias("marks"))
-    last_pass = whole_digits(packed.join(marks, "row_key"), window).repartition("digit")
+    last_pass = scratch.keep(whole_digits(packed.join(marks, "row_key"), window), "last-pass")
     each = last_pass.select("digit", "row_key", "first", F.posexplode("hashes").alias("place", "hash"))
-    found = (each.withColumn("times", F.count("*").over(Window.partitionBy("digit", "hash"))).where("times > 1")
+    repeated = scratch.keep(each.groupBy("digit", "hash").agg(F.count("*").alias("times")).where("times > 1")
+                            .select("digit", "hash"), "repeated")
+    found = (each.join(repeated, ["digit", "hash"], "left_semi")
              .select("row_key", (F.col("first") + F.col("place")).alias("first"), F.lit(1).alias("windows")))
-    known = rows.where("copies > 1").select("row_key", "first", "windows")
     ranges = scratch.keep(known.union(found).groupBy("row_key").agg(F.collect_list(F.struct("first", "windows")).alias("ranges")),
                           "ranges")
 
