@@ -7,11 +7,14 @@ import hashlib
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing and
-# skew-join splitting), no console progress bars and no web UI.
+# skew-join splitting), streaming state on disk rather than in executor memory,
+# no console progress bars and no web UI.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
