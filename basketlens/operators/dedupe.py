@@ -38,6 +38,7 @@ TIME = "event_time"
 # gap of a bucket are copied once into the next bucket, so about one row in
 # BUCKET_GAPS is copied; one window group holds one key's rows of one bucket.
 BUCKET_GAPS = 120
+NO_TIME_BUCKET = -2**62
 
 
 def bucket_seconds_for(gap_seconds: float, bucket_seconds: int | None = None) -> int:
@@ -114,8 +115,13 @@ def _bucket_context(rows: DataFrame, keys: Sequence[str], width: int) -> DataFra
     Structs compare null fields as equal, so ``_key`` joins like the keys with
     null as a value of its own, and the join's partitioning on
     (``_key``, ``_bucket``) is the one the row window needs next.
+
+    Both sides of the join read the same columns of ``rows`` under the same
+    filters, so Spark shuffles the distinct rows once: the bucket is never null
+    (events without a time come first), and the summary always reads ``_c``.
     """
-    rows = rows.withColumn("_key", F.struct(*keys)).withColumn("_bucket", time_bucket(F.col(TIME), width))
+    bucket = F.coalesce(time_bucket(F.col(TIME), width), F.lit(NO_TIME_BUCKET))
+    rows = rows.where("_c > 0").withColumn("_key", F.struct(*keys)).withColumn("_bucket", bucket)
     per_bucket = rows.groupBy("_key", "_bucket").agg(F.max(TIME).alias("_last"), F.sum("_c").alias("_bucket_n"))
     # A window over the buckets of one partition: its size is the number of
     # buckets, bounded by the time span, never by the number of events.

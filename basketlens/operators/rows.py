@@ -23,21 +23,6 @@ def bounded_broadcast(df: DataFrame, upper_bound_rows: int, max_rows: int = BROA
     return F.broadcast(df) if upper_bound_rows <= max_rows else df
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
-                   exact: Sequence[str] = ()) -> DataFrame:
-    """Equi-join on ``keys`` where null equals null, plus plain equality on ``exact``.
-
-    The result has the left side's key columns and every other column of both sides.
-    """
-    renamed = right
-    for k in [*keys, *exact]:
-        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    cond += [left[k] == renamed[f"_r_{k}"] for k in exact]
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"_r_{k}" for k in [*keys, *exact]])
-
-
 def expand_counts(df: DataFrame, count_col: str, index_col: str | None = None,
                   chunk_rows: int | None = None) -> DataFrame:
     """Emit each row ``count_col`` times (rows with a count of 0 or less vanish).

@@ -18,10 +18,8 @@ from basketlens.operators.filters import PURCHASE
 NEW_CUSTOMER = "New customer"
 INACTIVE_CUSTOMER = "Inactive customer"
 LOYAL_CUSTOMER = "Loyal customer"
-# The loyal tiers, from most to least recent last activity, then the fallback
-# label no shopper with an activity time can reach.
+# The loyal tiers, from most to least recent last activity.
 LOYAL_TIERS = ("Platino", "Oro", "Plata")
-FALLBACK_TIER = "Bronce"
 
 NEW_DAYS = 30
 TIER_DAYS = (30, 60, 90)
@@ -55,7 +53,6 @@ def lifecycle_status(first: Column, last: Column, t: Column, new_days: int = NEW
         .when(last > days_before(t, d1), LOYAL_TIERS[0])
         .when(last > days_before(t, d2), LOYAL_TIERS[1])
         .when(last > days_before(t, d3), LOYAL_TIERS[2])
-        .otherwise(FALLBACK_TIER)
     )
 
 
@@ -70,7 +67,11 @@ def classify_lifecycle(spans: DataFrame, new_days: int = NEW_DAYS,
 def lifecycle_tiers(events: DataFrame, new_days: int = NEW_DAYS,
                     tier_days: Sequence[int] = TIER_DAYS) -> DataFrame:
     """Every shopper's tier, measured back from the latest event in the data."""
-    spans = attach_reference_time(user_activity_span(events), reference_time(events))
+    spans = user_activity_span(events)
+    # The latest time of all is that of some shopper.  Reading both columns lets
+    # Spark use the spans' shuffle for it, instead of a second scan.
+    latest = spans.agg(F.max(F.greatest("first_purchase_time", "last_purchase_time")).alias("T"))
+    spans = attach_reference_time(spans, latest)
     return classify_lifecycle(spans, new_days, tier_days).drop("T")
 
 
@@ -121,8 +122,7 @@ _STATUS = f"""CASE
   WHEN last_purchase_time <= {_T} - INTERVAL 90 DAY THEN 'Inactive customer'
   WHEN last_purchase_time > {_T} - INTERVAL 30 DAY THEN 'Platino'
   WHEN last_purchase_time > {_T} - INTERVAL 60 DAY THEN 'Oro'
-  WHEN last_purchase_time > {_T} - INTERVAL 90 DAY THEN 'Plata'
-  ELSE 'Bronce' END"""
+  WHEN last_purchase_time > {_T} - INTERVAL 90 DAY THEN 'Plata' END"""
 
 USER_ACTIVITY_SPAN_SQL = """
 SELECT user_id, min(event_time) AS first_purchase_time, max(event_time) AS last_purchase_time

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketlens.operators.rows import join_null_safe
 from basketlens.schemas import EVENT_SCHEMA
 from basketlens.session import checkpoint_root, dataset_tag, warehouse_root
 from basketlens.sources.tables import Warehouse
@@ -93,8 +92,8 @@ COMPACT_EVERY = 20
 def latest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest version of every key (null a value of its own), without the version column."""
     values = [c for c in versions.columns if c not in keys and c != VERSION]
-    newest = versions.groupBy(*keys).agg(F.max(VERSION).alias(VERSION))
-    return join_null_safe(versions, newest, keys, exact=[VERSION]).select(*keys, *values)
+    newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), VERSION).alias("_newest"))
+    return newest.select(*keys, *[F.col("_newest")[c].alias(c) for c in values])
 
 
 def versioned_sink(wh: Warehouse, name: str, keys: Sequence[str],
