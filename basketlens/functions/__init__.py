@@ -1,26 +1 @@
 """Column expressions: scalar helpers and raw-text conversion rules."""
-
-from basketlens.functions.columns import (
-    days_before,
-    ensure_timestamp,
-    event_date,
-    event_month,
-    money_to_numeric,
-    month_label,
-    prefer_non_null,
-    scaled_ratio,
-    seconds_interval,
-    time_gap,
-)
-from basketlens.functions.parsing import (
-    parse_event_time,
-    parse_integer,
-    parse_money,
-    parse_uuid,
-)
-
-__all__ = [
-    "days_before", "ensure_timestamp", "event_date", "event_month", "money_to_numeric",
-    "month_label", "prefer_non_null", "scaled_ratio", "seconds_interval", "time_gap",
-    "parse_event_time", "parse_integer", "parse_money", "parse_uuid",
-]

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.functions.columns import prefer_non_null
 from basketlens.operators.rows import bounded_broadcast
 from basketlens.schemas import ITEM_ATTRIBUTES, ITEM_SCHEMA
 from basketlens.sources.tables import add_missing_columns
@@ -62,7 +63,7 @@ def enrich_events(events: DataFrame, items: DataFrame, item_rows: int | None = N
     joined = base.join(bounded_broadcast(dim, bound, max_broadcast_rows), "product_id", "left")
     out_cols = [c for c in base.columns]
     return joined.select(
-        *[F.coalesce(F.col(f"_item_{c}"), F.col(c)).alias(c) if c in ITEM_ATTRIBUTES else F.col(c)
+        *[prefer_non_null(f"_item_{c}", c).alias(c) if c in ITEM_ATTRIBUTES else F.col(c)
           for c in out_cols]
     )
 

@@ -52,3 +52,17 @@ def test_dedupe_shuffles_by_bucket_not_by_product(spark, sf001):
     assert not any("hashpartitioning(event_type" in line and "_bucket" not in line and "event_time" not in line
                    for line in exchanges)
     assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def scans(df) -> int:
+    """File scans in the plan as it ran, without those whose shuffle was used again."""
+    df.toArrow()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return final.count("FileScan")
+
+
+def test_events_are_scanned_once(spark, sf001):
+    for job in (jobs.describe_prices, jobs.box_stats, jobs.notched_box_stats, jobs.number_events,
+                jobs.previous_event_time, jobs.lifecycle_tiers):
+        assert scans(job(spark, sf001)) == 1, job.__name__
+    assert scans(jobs.box_outliers(spark, sf001)) == 2  # the second one returns the rows
