@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import clustering, dedupe, distributions, enrich, reports, segments
+from basketlens.operators import baskets, clustering, dedupe, distributions, enrich, reports, segments, shoppers
 from basketlens.plans.inputs import event_log, item_catalog
 
 
@@ -202,3 +202,23 @@ def item_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enrich_events(event_log(spark, data_dir), item_catalog(spark, data_dir))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products left in each shopper's cart, neither taken out nor bought since."""
+    return shoppers.abandoned_carts(event_log(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new buyers who buy again in later months."""
+    return shoppers.cohort_retention(event_log(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought in one session, how often, and how much more than by chance."""
+    return baskets.products_bought_together(event_log(spark, data_dir))
+
+
+def return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which shoppers are likely to come back within 30 days, beside whether they did."""
+    return shoppers.return_forecast(event_log(spark, data_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import event_month, seconds_interval
+from basketlens.operators import clustering, distributions, reports, segments
 from basketlens.operators.dedupe import DEFAULT_GAP_SECONDS, dedupe_events
 from basketlens.operators.enrich import enrich_events
 from basketlens.plans.inputs import event_lines, event_log, item_catalog
@@ -256,6 +257,18 @@ def warehouse_sql_query_job(spark: SparkSession, data_dir: str, sql: str = TOP_B
     return spark.sql(sql, event_fact=dedupe_and_enrich_job(spark, data_dir))
 
 
+def refresh_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the fact table from the raw files, write every report on it, and return the daily sales."""
+    wh = warehouse_for(spark, data_dir)
+    fact = build_warehouse(spark, event_lines(spark, data_dir), item_catalog(spark, data_dir), wh)
+    for report in (reports.event_type_share, reports.monthly_sales, distributions.describe_prices,
+                   reports.frequency_monetary):
+        wh.replace(report(fact), report.__name__)
+    wh.replace(clustering.elbow_curve(clustering.standardize_purchase_counts(fact)), "elbow_curve")
+    wh.replace(segments.tier_counts(segments.lifecycle_tiers(fact)), "tier_counts")
+    return wh.replace(reports.sales_trend_report(fact), "daily_sales")
+
+
 def _composed_sql() -> dict[str, str]:
     from basketlens.operators.dedupe import DEDUPE_EVENTS_SQL, dedupe_sql
     from basketlens.operators.enrich import enrich_sql
