@@ -148,8 +148,11 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, with_text
     doc_id; all windows are judged on the input.  A null text counts as an
     empty one.  A document without an id keeps all words and takes none from
     others; rows that repeat an id don't take words from each other.  An empty
-    table gives no rows; other columns are ignored.
+    table gives no rows; other columns are ignored.  Windows of less than
+    ``WINDOW_WORDS`` words are refused, as they may hold no landmark.
     """
+    if window < WINDOW_WORDS:
+        raise ValueError(f"windows need at least {WINDOW_WORDS} words")
     scratch = Scratch(docs.sparkSession, "repeated-words")
 
     def in_two_documents(rows: DataFrame, keys: list[str], name: str) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from basketlens.llm.components import connected_components
 from basketlens.llm.shared import Scratch, documents, texts_of
@@ -134,7 +135,7 @@ def near_fingerprints(values: DataFrame, bits: int = MOST_BITS) -> DataFrame:
 
 
 def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MOST_BITS) -> DataFrame:
-    """One row per document: doc_id, fingerprint (long), component_id.
+    """One row per document: doc_id, fingerprint (long), component_id, component (a fingerprint that stands for it).
 
     Documents are linked when their fingerprints differ in at most ``bits``
     bits; ``component_id`` is the smallest doc_id that links lead to.  Null
@@ -150,18 +151,29 @@ def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MOST
     labelled = (classes.join(nodes, F.col("fingerprint") == F.col("node"), "left")
                 .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
     ids = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return (found.join(labelled.join(ids, "component").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    return (found.join(labelled.join(ids, "component"), "fingerprint")
+            .select("doc_id", "fingerprint", "component_id", "component"))
 
 
 def keep_one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MOST_BITS) -> DataFrame:
-    """The documents with the smallest doc_id of their group, with all their columns.
+    """One document of each group, that with the smallest doc_id, with all its columns.
 
-    Documents without an id stay where their group has no id at all.
+    Of repeated rows one stays, and so does one of a group that has no ids.
+    Rows that share an id but not their group are told apart by their texts.
     """
-    groups = simhash_groups(docs, words, bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    mark = "fingerprint" + "_" * max(map(len, docs.columns))  # longer than any column, so it clashes with none
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([fingerprint(t.as_py(), words) for t in texts_of(batch)], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, mark])
+
+    first = (simhash_groups(docs, words, bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+             .groupBy("component", F.col("doc_id").alias("first_id")).agg(F.min("fingerprint").alias("first_fingerprint")))
+    marked = docs.mapInArrow(run, StructType([*docs.schema, StructField(mark, LongType())]))
+    kept = marked.join(first, (F.col(mark) == F.col("first_fingerprint"))
+                       & marked["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
+    return kept.dropDuplicates(["doc_id", mark]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,7 +121,18 @@ def test_fingerprint_groups(docs, odd, empty, rows):
     assert simhash.simhash_groups(empty).count() == 0
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == set(smallest_reachable(want, 3).values())
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(smallest_reachable(want, 3).values()))
+    assert simhash.keep_one_per_group(empty).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    long = [" ".join(f"{a}{i}" for i in range(60)) for a in "abc"]
+    rows = [(3, long[0]), (5, long[0]), (5, long[1]), (5, long[1]), (None, long[1]), (None, long[2]), (None, long[2]),
+            (7, None), (8, "")]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, fingerprint int").repartition(3)
+    kept = simhash.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text or "") for r in kept.collect())) == [(0, long[2]), (3, long[0]), (5, long[1]), (7, "")]
 
 
 def test_links_between_close_fingerprints(spark):
