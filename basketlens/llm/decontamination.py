@@ -19,7 +19,9 @@ from basketlens.llm.shared import documents, filter_texts, texts_of
 from basketlens.plans.inputs import read_table
 
 Q = 8
-PASSAGE = 128
+PASSAGE, STEP = 128, 64
+# Shorter passages at a finer step, for documents that quote only a part of an item.
+QUOTE, QUOTE_STEP = 48, 8
 EDITS = 0.08
 MOST_CHARS = 50_000_000
 TABLE_BITS = 20
@@ -50,17 +52,22 @@ def grams(text: str) -> np.ndarray:
 
 
 def passages(item_id: int, text: str) -> list[Passage]:
-    """Overlapping passages that cover a benchmark item; items too short for a single gram with no edits have none."""
+    """Overlapping passages that cover a benchmark item; items too short for a single gram with no edits have none.
+
+    Every stretch of ``QUOTE + QUOTE_STEP - 1`` characters holds a whole short
+    passage, so a quote of that length is found wherever in the item it starts.
+    The long passages may have more edits close together.
+    """
     text = squeeze(text)
-    last = max(0, len(text) - PASSAGE)
-    starts = sorted({*range(0, last, PASSAGE // 2), last})
-    found = []
-    for start in starts:
-        part = text[start:start + PASSAGE]
-        edits = min(int(len(part) * EDITS), (len(part) - 2 * Q) // Q)
-        if edits >= 0:
-            found.append(Passage(item_id, start, part, edits))
-    return found
+    found = {}
+    for size, step in ((PASSAGE, STEP), (QUOTE, QUOTE_STEP)):
+        last = max(0, len(text) - size)
+        for start in sorted({*range(0, last, step), last}):
+            part = text[start:start + size]
+            edits = min(int(len(part) * EDITS), (len(part) - 2 * Q) // Q)
+            if edits >= 0:
+                found[start, len(part)] = Passage(item_id, start, part, edits)
+    return list(found.values())
 
 
 class Index:

@@ -246,3 +246,16 @@ def test_decontamination(spark, docs, odd, empty):
     assert [r.doc_id for r in decontamination.drop_contaminated(leaked, benchmark).collect()] == [3]
     assert decontamination.find_passages(docs.union(odd), benchmark).count() == 0
     assert decontamination.find_passages(leaked, empty.selectExpr("doc_id as item_id", "text")).count() == 0
+
+
+def test_quotes_of_a_part_of_a_benchmark_item(spark):
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
+    item = letters(233)
+    parts = [(22, 170), *((start, start + 55) for start in range(0, 179, 7))]
+    quoted = spark.createDataFrame([(i, letters(300) + item[a:b] + letters(200)) for i, (a, b) in enumerate(parts)]
+                                   + [(-1, letters(3000))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r.doc_id: r for r in decontamination.find_passages(quoted, benchmark).collect()}
+    assert set(found) == set(range(len(parts))) and all(r.edits == 0 for r in found.values())
+    assert [r.doc_id for r in decontamination.drop_contaminated(quoted, benchmark).collect()] == [-1]
