@@ -9,11 +9,14 @@ only regions that reach this number are aligned, again within the band.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlens.llm.shared import documents, filter_texts, texts_of
 from basketlens.plans.inputs import read_table
@@ -23,7 +26,7 @@ PASSAGE, STEP = 128, 64
 # Shorter passages at a finer step, for documents that quote only a part of an item.
 QUOTE, QUOTE_STEP = 48, 8
 EDITS = 0.08
-MOST_CHARS = 50_000_000
+MOST_CHARS = 2_000_000
 TABLE_BITS = 20
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -142,17 +145,17 @@ def align(passage: Passage, text: str, diagonal: int) -> tuple[int, int, int] |
     return (begin + int(starts[end]), begin + end, int(costs[end])) if costs[end] <= passage.edits else None
 
 
-def benchmark_index(benchmark: DataFrame, most_chars: int = MOST_CHARS) -> Index:
-    """The index of a benchmark (item_id, text), which is small enough to go to every worker.
+def benchmark_indexes(benchmark: DataFrame, most_chars: int = MOST_CHARS) -> Iterator[Broadcast[Index]]:
+    """The indexes of a benchmark (item_id, text), each small enough to go to every worker.
 
-    More than ``most_chars`` characters are refused; such a benchmark has to be
-    searched in parts.  Items without id or text are left out.
+    Items are dealt by id into parts of about ``most_chars`` characters, so all
+    texts of an item are in one part.  Items without id or text are left out.
     """
-    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
-    total = items.selectExpr("sum(length(text))").first()[0] or 0
-    if total > most_chars:
-        raise ValueError(f"the benchmark has {total} characters; search it in parts of at most {most_chars}")
-    return Index([p for row in items.distinct().orderBy("item_id", "text").collect() for p in passages(*row)])
+    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
+    parts = (items.selectExpr("sum(length(text))").first()[0] or 0) // most_chars + 1
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(Index([p for row in rows for p in passages(*row)]))
 
 
 def matches(text: str, index: Index) -> Iterator[tuple[Passage, int, int, int]]:
@@ -162,18 +165,21 @@ def matches(text: str, index: Index) -> Iterator[tuple[Passage, int, int, int]]:
             yield index.passages[owner], *found
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, most_chars: int = MOST_CHARS) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, n_passages, start, end, edits.
 
     ``start`` and ``end`` span the item's passages in the text after
     ``squeeze``; ``edits`` is that of the best one.  Documents without any have
     no row, and neither have null or empty texts.  Null ids stay null, repeated
     rows are searched each, and an empty table on either side gives no rows.
-    Other columns are ignored.
+    Other columns are ignored.  The documents are searched once for each part
+    of about ``most_chars`` characters of the benchmark.
     """
-    spark = docs.sparkSession
-    index = spark.sparkContext.broadcast(benchmark_index(benchmark))
+    return reduce(DataFrame.unionAll, [find_indexed(docs, index) for index in benchmark_indexes(benchmark, most_chars)])
 
+
+def find_indexed(docs: DataFrame, index: Broadcast[Index]) -> DataFrame:
+    """The rows of ``find_passages`` for the items of one index."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "item_id", "n_passages", "start", "end", "edits"]
         for batch in batches:
@@ -190,9 +196,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         run, "doc_id long, item_id long, n_passages long, start long, end long, edits long")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, most_chars: int = MOST_CHARS) -> DataFrame:
     """The documents without any benchmark passage, with all their columns."""
-    index = docs.sparkSession.sparkContext.broadcast(benchmark_index(benchmark))
+    return reduce(drop_indexed, benchmark_indexes(benchmark, most_chars), docs)
+
+
+def drop_indexed(docs: DataFrame, index: Broadcast[Index]) -> DataFrame:
+    """The documents without any passage of one index."""
     clean = lambda text: next(matches(squeeze(text), index.value), None) is None
     return filter_texts(docs, lambda: lambda texts: [clean(t.as_py()) for t in texts])
 

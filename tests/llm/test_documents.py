@@ -259,3 +259,14 @@ def test_quotes_of_a_part_of_a_benchmark_item(spark):
     found = {r.doc_id: r for r in decontamination.find_passages(quoted, benchmark).collect()}
     assert set(found) == set(range(len(parts))) and all(r.edits == 0 for r in found.values())
     assert [r.doc_id for r in decontamination.drop_contaminated(quoted, benchmark).collect()] == [-1]
+
+
+def test_large_benchmarks_are_searched_in_parts(spark):
+    rng = random.Random(6)
+    items = [(i, "".join(rng.choices("abcdefghijklmnop", k=150))) for i in range(12)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([*items, (12, items[0][1] + items[7][1]), (13, "clean " * 40)], "doc_id long, text string")
+    found = decontamination.find_passages(docs, benchmark, most_chars=400).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [*((i, i) for i in range(12)), (12, 0), (12, 7)]
+    assert sorted(found) == sorted(decontamination.find_passages(docs, benchmark).collect())
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark, most_chars=400).collect()] == [13]
