@@ -29,6 +29,7 @@ TRAINING_DOCS = 20_000
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+SPACED_DOMAIN = re.compile(r"[\x20)]*" + DOMAIN.pattern)
 NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -130,6 +131,8 @@ def rewrite(kind: str, text: str, rng: random.Random) -> str:
     """The same datum in a notation that the patterns don't know."""
     number = digits(text)
     if kind == "email":
+        if rng.random() < 0.5:  # names without digits, also where the documents have few
+            text = "".join(rng.choice("aeinorst") if "0" <= c <= "9" else c for c in text)
         return text.replace("@", rng.choice([" @ ", "(@)", " @"]))
     if kind == "ip":
         return text.replace(".", rng.choice([" . ", "-", ". "]))
@@ -184,12 +187,26 @@ def with_triggers(texts: pa.Array) -> list[tuple[int, str]]:
     return [(i, texts[i].as_py().decode()) for i in rows.tolist()]
 
 
+def whole_address(span: Span, text: str) -> Span:
+    """A tagged address from the start of its name to the end of its domain, which may lie outside the window."""
+    at = text.find("@", span.start, span.end)
+    if at < 0 or not (m := SPACED_DOMAIN.match(text, at + 1)):
+        return span
+    start = at
+    while start and text[start - 1] in " (":
+        start -= 1
+    while start and text[start - 1] in LOCAL:
+        start -= 1
+    return Span(span.kind, start, m.end())
+
+
 def tagged_spans(texts: list[str], params: tagger.Params, chunk: int = 4096) -> list[list[Span]]:
     """The tagger's spans in each text.
 
-    Windows overlap, so a datum may show up in two of them, once cut off.  Of
-    all spans of a text those are taken that don't overlap and whose scores add
-    up to the most.
+    Windows overlap, so a datum may show up in two of them, once cut off.
+    Addresses may be longer than a window and are completed from the text.  Of
+    all whole spans of a text those are taken that don't overlap and whose
+    scores add up to the most.
     """
     places = [(i, start) for i, text in enumerate(texts) for start in window_starts(text)]
     found: list[dict[Span, float]] = [{} for _ in texts]
@@ -201,7 +218,10 @@ def tagged_spans(texts: list[str], params: tagger.Params, chunk: int = 4096) ->
             for b, e in zip(edges[:-1].tolist(), edges[1:].tolist()):
                 if row[b] and a + e <= len(texts[i]):
                     span = Span(KINDS[(row[b] - 1) // 2], a + b, a + e)
-                    found[i][span] = max(found[i].get(span, 0.0), float(scores[b:e].sum()))
+                    if span.kind == "email":
+                        span = whole_address(span, texts[i])
+                    if is_whole(texts[i], span):
+                        found[i][span] = max(found[i].get(span, 0.0), float(scores[b:e].sum()))
     return [best_apart(spans) for spans in found]
 
 
@@ -241,7 +261,7 @@ def find_spans(texts: pa.Array, params: tagger.Params | None) -> list[tuple[int,
     out = []
     for (i, text), more in zip(rows, added):
         base = pattern_spans(text)
-        more = [s for s in more if is_whole(text, s) and all(s.end <= b.start or b.end <= s.start for b in base)]
+        more = [s for s in more if all(s.end <= b.start or b.end <= s.start for b in base)]
         out.append((i, text, base, sorted(base + more, key=lambda s: (KINDS.index(s.kind), s.start))))
     return out
 

@@ -234,6 +234,18 @@ def test_personal_data(spark, odd, empty):
     assert personal_data.find_personal_data(empty, params).count() == 0
 
 
+def test_addresses_with_long_names_in_other_notations(spark):
+    # Addresses are made up.
+    made = [f"text {i} goes to a{i}.b@mail{i}.example.com for more of it" for i in range(90)]
+    params = personal_data.train(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"))
+    names = ["christopher.robinson", "maximiliana.konstantinidou", "an.exceptionally.long.name.that.no.window.of.text.can.hold.whole"]
+    addresses = [name + at + "mail.example.com" for name in names for at in (" @ ", "(@)", " @")]
+    docs = spark.createDataFrame([(i, f"text goes to {a} for more of it") for i, a in enumerate(addresses)],
+                                 "doc_id long, text string")
+    masked = personal_data.mask_personal_data(docs, params).collect()
+    assert [r.text for r in masked] == ["text goes to [EMAIL] for more of it"] * len(addresses)
+
+
 def test_decontamination(spark, docs, odd, empty):
     rng = random.Random(2)
     letters = lambda n: "".join(rng.choices("abcdefghij klmnop", k=n))
