@@ -35,7 +35,7 @@ IDENTIFIERS = {"apache-2.0": "apache-2", "gpl-2.0-only": "gpl-2", "gpl-2.0-or-la
 ALLOWED = frozenset({"mit", "apache-2", "bsd-2-clause", "bsd-3-clause", "cc0", "isc", "mpl", "unlicense"})
 
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
-TAG_TEXT = re.compile(r"spdx[^a-z0-9\x80-\U0010ffff]+license[^a-z0-9\x80-\U0010ffff]+identifier\s*:?([^\n]*)", re.I)
+TAG_HEAD = re.compile(r"spdx[^a-z0-9\x80-\U0010ffff]+license[^a-z0-9\x80-\U0010ffff]+identifier\s*:?", re.I)
 EXPRESSION = re.compile(r"\s*([()]|[A-Za-z0-9.+-]+)")
 
 # Words are digits, ASCII letters (lower-cased) and everything beyond ASCII.
@@ -103,6 +103,13 @@ def evaluate(text: str, allowed: frozenset[str] = ALLOWED) -> Expression | None:
     return Expression(tuple(x for x in labels if x), all(values)) if any(labels) else None
 
 
+def tag_texts(text: str) -> list[str]:
+    """What follows each identifier tag, up to the next tag or the end of the line."""
+    heads = [m.span() for m in TAG_HEAD.finditer(text)]
+    ends = [start for start, _ in heads[1:]] + [len(text)]
+    return [text[at:end].partition("\n")[0] for (_, at), end in zip(heads, ends)]
+
+
 def automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for phrase in [*NOTICES, *MORE_NOTICES, TAG]:
@@ -157,7 +164,7 @@ def scan_text(text: str, phrases: ahocorasick.Automaton, allowed: frozenset[str]
         else:
             more.append(MORE_NOTICES[phrase])
             notices += 1
-    tags = [m[1] for m in TAG_TEXT.finditer(text)] if tagged else []
+    tags = tag_texts(text) if tagged else []
     found = [(tag, e) for tag in tags if (e := evaluate(tag, allowed))]
     more += [label for _, e in found for label in e.labels]
     score = 1 - 0.5 ** (len(places) + notices + 2 * len(found))

@@ -205,6 +205,15 @@ def test_license_notices(spark, odd, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_every_license_tag_of_a_line_counts(spark):
+    tag = "SPDX-License-Identifier:"
+    texts = [f"{tag} MIT // {tag} GPL-3.0-only", f"{tag} MIT {tag} ISC OR GPL-2.0-only {tag}\n{tag} MPL-2.0 text\nBSD"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    first, second = licenses.scan_licenses(docs).orderBy("doc_id").collect()
+    assert first.more_labels == ["mit", "gpl-3"] and not first.allowed and first.score == 1 - 0.5 ** 4
+    assert second.expressions == ["MIT", "ISC OR GPL-2.0-only", "MPL-2.0 text"]
+
+
 def test_quality_on_held_out_labels(spark, data_root, odd, empty):
     found = quality.document_quality(spark, f"{data_root}/sf0.1").where("held_out")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
