@@ -11,16 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import prefer_non_null
-from basketlens.operators.rows import bounded_broadcast
 from basketlens.schemas import ITEM_ATTRIBUTES, ITEM_SCHEMA
 from basketlens.sources.tables import add_missing_columns
 
-# Item-dimension rows up to which enrichment broadcasts the dimension to every
-# task.  The bound is checked against the row count of the product file, an
-# upper bound on the dimension; beyond it enrichment uses a shuffle join, in
-# which adaptive execution splits the partitions of very popular products.
-BROADCAST_ITEM_ROWS = 500_000
-
 
 def informative_items(items: DataFrame) -> DataFrame:
     """Product-file rows with at least one non-null attribute (empty text counts)."""
@@ -46,21 +39,21 @@ def item_dimension(items: DataFrame) -> DataFrame:
     return best.select("product_id", *[F.col(f"_best.{a}").alias(a) for a in ITEM_ATTRIBUTES])
 
 
-def enrich_events(events: DataFrame, items: DataFrame, item_rows: int | None = None,
-                  max_broadcast_rows: int = BROADCAST_ITEM_ROWS) -> DataFrame:
+def enrich_events(events: DataFrame, items: DataFrame) -> DataFrame:
     """Fill ``category_id``, ``category_code`` and ``brand`` of each event from its product.
 
     Every event yields exactly one row.  Where the applying product row has an
     attribute it replaces the event's value; otherwise the event's value stays
     (null for events without those columns).  A null product id never matches.
-    ``item_rows`` is the row count of ``items``; it is counted when not given.
+
+    Spark picks the join by the sizes it sees, and where it shuffles, adaptive
+    execution splits the partitions of very popular products.
     """
-    bound = items.count() if item_rows is None else item_rows
     dim = item_dimension(items).select(
         "product_id", *[F.col(a).alias(f"_item_{a}") for a in ITEM_ATTRIBUTES]
     )
     base = add_missing_columns(events, ITEM_SCHEMA)
-    joined = base.join(bounded_broadcast(dim, bound, max_broadcast_rows), "product_id", "left")
+    joined = base.join(dim, "product_id", "left")
     out_cols = [c for c in base.columns]
     return joined.select(
         *[prefer_non_null(f"_item_{c}", c).alias(c) if c in ITEM_ATTRIBUTES else F.col(c)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +11,6 @@ from pyspark.sql import functions as F
 EXPAND_CHUNK_ROWS = 50_000
 
 
-# Rows up to which a side of a join with a counted size is broadcast.
-BROADCAST_ROWS = 500_000
-
-
-def bounded_broadcast(df: DataFrame, upper_bound_rows: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when ``upper_bound_rows`` (a proven bound on its
-    size) is within ``max_rows``; otherwise unchanged, for a shuffle join."""
-    return F.broadcast(df) if upper_bound_rows <= max_rows else df
-
-
 def expand_counts(df: DataFrame, count_col: str, index_col: str | None = None,
                   chunk_rows: int | None = None) -> DataFrame:
     """Emit each row ``count_col`` times (rows with a count of 0 or less vanish).

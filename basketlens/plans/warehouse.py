@@ -17,7 +17,7 @@ from basketlens.functions.columns import event_month, seconds_interval
 from basketlens.operators import clustering, distributions, reports, segments
 from basketlens.operators.dedupe import DEFAULT_GAP_SECONDS, dedupe_events
 from basketlens.operators.enrich import enrich_events
-from basketlens.plans.inputs import event_lines, event_log, item_catalog
+from basketlens.plans.inputs import EVENT_LOG, ITEM_CATALOG, event_lines, event_log, inputs_state, item_catalog
 from basketlens.schemas import EVENT_COLUMNS, EVENT_SCHEMA, FACT_COLUMNS, ITEM_SCHEMA
 from basketlens.session import dataset_tag, warehouse_root
 from basketlens.sources import event_files
@@ -30,6 +30,7 @@ MERGED_TABLE = "merged_events"
 FILES_TABLE = "event_files"
 REPORT_TABLE = "event_file_report"
 QUARANTINE_TABLE = "quarantined_event_lines"
+CLEAN_FACT_TABLE = "clean_event_fact"
 MONTH_COLUMN = "event_month"
 
 # First event time of the second batch in the incremental load.
@@ -180,7 +181,19 @@ def build_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_and_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact table from the merged event table ``event_log``."""
     wh = warehouse_for(spark, data_dir)
-    return dedupe_and_enrich(event_log(spark, data_dir), item_catalog(spark, data_dir), wh, "clean_event_fact")
+    state = inputs_state(spark, data_dir, EVENT_LOG, ITEM_CATALOG)
+    fact = dedupe_and_enrich(event_log(spark, data_dir), item_catalog(spark, data_dir), wh, CLEAN_FACT_TABLE)
+    wh.set_label(CLEAN_FACT_TABLE, state)
+    return fact
+
+
+def stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table of ``dedupe_and_enrich_job``, built only if there is none or its inputs have changed since."""
+    wh = warehouse_for(spark, data_dir)
+    state = inputs_state(spark, data_dir, EVENT_LOG, ITEM_CATALOG)
+    if wh.exists(CLEAN_FACT_TABLE) and wh.label(CLEAN_FACT_TABLE) == state:
+        return wh.table(CLEAN_FACT_TABLE).select(*FACT_COLUMNS)
+    return dedupe_and_enrich_job(spark, data_dir)
 
 
 def dedupe_fact_in_place_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +267,7 @@ SELECT month, CAST(place AS BIGINT) AS place, brand, purchases, revenue FROM ran
 
 def warehouse_sql_query_job(spark: SparkSession, data_dir: str, sql: str = TOP_BRANDS_BY_MONTH) -> DataFrame:
     """Run an analyst's SQL over the cleaned and enriched events, which it calls ``{event_fact}``."""
-    return spark.sql(sql, event_fact=dedupe_and_enrich_job(spark, data_dir))
+    return spark.sql(sql, event_fact=stored_fact(spark, data_dir))
 
 
 def refresh_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:

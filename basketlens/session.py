@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import SparkSession
 
@@ -50,8 +51,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """The session's warehouse folder (``spark.sql.warehouse.dir``)."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """The session's warehouse folder (``spark.sql.warehouse.dir``).
+
+    On a cluster it has to be named: Spark's default lies in the working
+    directory, which executors do not share.
+    """
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    unshared = f"{os.getcwd()}/spark-warehouse"
+    if root.removeprefix("file:") == unshared and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.sql.warehouse.dir is not set; name a folder that all executors share")
+    return root
 
 
 def dataset_tag(path: str) -> str:

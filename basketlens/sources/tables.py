@@ -2,9 +2,10 @@
 
 A ``Warehouse`` is one catalog database whose tables live under a root
 folder.  Every replacement of a table goes to a new folder of its own, and only
-then is the catalog pointed at it.  So jobs may run at the same time: each reads
-the version it started with or the one it wrote, never a half-written mix, and a
-job may rewrite a table from its own contents.
+then is the catalog pointed at it, in one step unless the columns changed.  So
+jobs may run at the same time: each reads the version it started with or the one
+it wrote, never a half-written mix, and a job may rewrite a table from its own
+contents.  ``stale_versions`` names the folders that nobody needs any more.
 
 Version folders sort by time, so a new session re-attaches the tables of an
 existing warehouse folder by their latest complete version.
@@ -22,8 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-
 _NAME = re.compile(r"^[a-z0-9_]+$")
 # Versions of a table that one Warehouse object leaves standing of those it wrote itself.
 KEPT_VERSIONS = 3
@@ -61,11 +60,22 @@ class Warehouse:
         if path is None:
             return False
         with _CATALOG:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING parquet LOCATION '{path}'")
-            if any(c.isPartition for c in self.spark.catalog.listColumns(self.qualified(name))):
-                self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+            self._create(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING parquet LOCATION '{path}'")
         return True
 
+    def _create(self, sql: str) -> None:
+        """Create a table whose partitions are the folders found at its location, not entries of the catalog.
+
+        Only such a table can be pointed at another folder in one step.
+        """
+        setting = "spark.sql.hive.manageFilesourcePartitions"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "false")
+        try:
+            self.spark.sql(sql)
+        finally:
+            self.spark.conf.set(setting, before)
+
     def _files(self, path: str):
         """Hadoop path and file system of ``path``."""
         hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -90,6 +100,23 @@ class Warehouse:
         )
         return rows[0]["data_type"] if rows else None
 
+    def set_label(self, name: str, text: str) -> None:
+        """Keep ``text`` with the current version of table ``name``."""
+        file, files = self._files(f"{self.location(name)}/_label")
+        out = files.create(file, True)
+        out.writeUTF(text)
+        out.close()
+
+    def label(self, name: str) -> str | None:
+        """What ``set_label`` kept with the current version of ``name``, if anything."""
+        file, files = self._files(f"{self.location(name)}/_label")
+        if not self.exists(name) or not files.exists(file):
+            return None
+        opened = files.open(file)
+        text = opened.readUTF()
+        opened.close()
+        return text
+
     def _new_version(self, name: str) -> str:
         return f"{self.root}/{check_name(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -101,21 +128,42 @@ class Warehouse:
             folder, files = self._files(own.pop(0))
             files.delete(folder, True)
 
-    def register(self, name: str, path: str, schema: T.StructType | None = None,
-                 partition_by: Sequence[str] = ()) -> None:
-        """Point catalog table ``name`` at the Parquet folder ``path``.
+    def stale_versions(self, hours: float = 24) -> list[str]:
+        """Folders of table versions that were replaced over ``hours`` ago, by whichever job, oldest first.
 
-        With ``schema`` the table is declared directly, without a job that
-        reads file footers to infer it.
+        Jobs never delete what another run wrote.  Remove these folders with the
+        storage's own means; allow ``hours`` for the longest job that reads a table.
         """
+        root, files = self._files(self.root)
+        versions: dict[str, list[str]] = {}
+        for status in files.globStatus(self._files(f"{root}/*/v*")[0]) or []:
+            versions.setdefault(status.getPath().getParent().getName(), []).append(status.getPath().toString())
+        limit = time.time_ns() - int(hours * 3600e9)
+        written = lambda path: int(re.search(r"/v(\d+)-[^/]*$", path)[1])
+        stale = []
+        for name, paths in versions.items():
+            attached = self.spark.catalog.tableExists(self.qualified(name))
+            current = {self._latest_version(name), self.location(name) if attached else None}
+            # A version is replaced when the next complete one is written.
+            done = sorted(written(p) for p in paths if files.exists(self._files(f"{p}/_SUCCESS")[0]))
+            replaced = lambda path: next((t for t in done if t > written(path)), None)
+            stale += [p for p in paths if p not in current and (replaced(p) or limit) < limit]
+        return sorted(stale, key=written)
+
+    def register(self, name: str, path: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
+        """Point catalog table ``name``, with the columns of ``schema``, at the Parquet folder ``path``."""
         qualified = self.qualified(name)
-        columns = f" ({ddl(schema)})" if schema is not None else ""
-        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by and schema else ""
+        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        columns = {(f.name, f.dataType.simpleString(), f.name in partition_by) for f in schema.fields}
         with _CATALOG:
+            if self.spark.catalog.tableExists(qualified):
+                have = {(c.name, c.dataType, c.isPartition) for c in self.spark.catalog.listColumns(qualified)}
+                if have == columns:
+                    self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+                    self.spark.sql(f"REFRESH TABLE {qualified}")
+                    return
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            self.spark.sql(f"CREATE TABLE {qualified}{columns} USING parquet{parts} LOCATION '{path}'")
-            if partition_by:
-                self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+            self._create(f"CREATE TABLE {qualified} ({ddl(schema)}) USING parquet{parts} LOCATION '{path}'")
 
     def partition_columns(self, name: str) -> list[str]:
         if not self.exists(name):
@@ -149,8 +197,6 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         return self.table(name)
 
@@ -166,7 +212,6 @@ class Warehouse:
         target = self.table(name)
         (_partitioned(df.select(*target.columns), partition_by).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).format("parquet").save(path))
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         return self.table(name)
 
@@ -190,6 +235,12 @@ class Warehouse:
         self.exists(name)
         return self.spark.table(self.qualified(name))
 
+    def attach_all(self) -> None:
+        """Bring every table with a folder here into the catalog, as a new session's SQL needs it."""
+        root, files = self._files(self.root)
+        for name in {s.getPath().getParent().getName() for s in files.globStatus(self._files(f"{root}/*/v*")[0]) or []}:
+            self.exists(name)
+
     def list_tables(self) -> DataFrame:
         """Base tables of the database: ``table_name``, ``table_type``."""
         rows = [(t.name, t.tableType) for t in self.spark.catalog.listTables(self.database)]
@@ -231,28 +282,3 @@ def union_tables(frames: Sequence[DataFrame], empty: DataFrame) -> DataFrame:
     for frame in frames:
         out = out.unionByName(frame.select(*empty.columns))
     return out
-
-
-def query_warehouse(spark: SparkSession, sql: str) -> DataFrame:
-    """Run a SQL query, including chained CTEs, over the catalog tables and views."""
-    return spark.sql(sql)
-
-
-def replace_table(df: DataFrame, name: str, wh: Warehouse, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Drop and recreate table ``name`` with the rows of ``df`` (possibly none)."""
-    return wh.replace(df, name, partition_by)
-
-
-def append_table(df: DataFrame, name: str, wh: Warehouse) -> DataFrame:
-    """Insert the rows of ``df`` into table ``name``, by the table's column names."""
-    return wh.append(df, name)
-
-
-def rewrite_table(wh: Warehouse, name: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Replace the rows of table ``name`` with a query over them."""
-    return wh.rewrite(name, transform)
-
-
-def discover_tables(wh: Warehouse, like: str) -> list[str]:
-    """Base tables whose names match the SQL LIKE pattern ``like``."""
-    return wh.discover(like)

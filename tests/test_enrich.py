@@ -51,8 +51,11 @@ def test_row_count_and_revenue_preserved(spark, sf001):
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, enriched.collect()))
 
 
-def test_shuffle_join_beyond_the_broadcast_bound(spark, sf001):
+def test_any_join_gives_the_same_rows(spark, sf001):
     events, items = event_log(spark, sf001), item_catalog(spark, sf001)
-    broadcast = enrich_events(events, items)
-    shuffled = enrich_events(events, items, max_broadcast_rows=0)
-    assert Counter(map(tuple, broadcast.collect())) == Counter(map(tuple, shuffled.collect()))
+    want = Counter(map(tuple, enrich_events(events, items).collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert Counter(map(tuple, enrich_events(events, items).collect())) == want
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -33,12 +33,12 @@ def test_reports_run_no_python(spark, sf001):
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "FlatMapGroupsInPandas" not in text
 
 
-def test_enrichment_broadcast_only_within_the_bound(spark, sf001):
+def test_enrichment_broadcasts_small_catalogues_only(spark, sf001):
     events, items = event_log(spark, sf001), item_catalog(spark, sf001)
     assert "BroadcastHashJoin" in plan(enrich.enrich_events(events, items))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = plan(enrich.enrich_events(events, items, max_broadcast_rows=0))
+        shuffled = plan(enrich.enrich_events(events, items))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in shuffled and "SortMergeJoin" in shuffled

@@ -48,6 +48,38 @@ def test_jobs_at_the_same_time_read_whole_tables(spark, sf001):
     assert counts == alone and alone[0] > 0
 
 
+def test_replacing_a_table_repoints_it(spark, wh):
+    for n in (3, 4):
+        wh.replace(spark.range(n).withColumn("part", F.col("id") % 2), "parts", ["part"])
+    assert wh.table("parts").count() == 4 and wh.partition_columns("parts") == ["part"]
+    wh.overwrite_partitions(spark.range(10, 12).withColumn("part", F.lit(1).cast("long")), "parts", ["part"])
+    assert sorted(r["id"] for r in wh.table("parts").collect()) == [0, 2, 10, 11]
+    wh.replace(spark.range(2).toDF("other"), "parts")
+    assert wh.table("parts").columns == ["other"] and wh.partition_columns("parts") == []
+
+
+def test_versions_of_any_run_are_stale_once_replaced(spark, wh):
+    builds = [Warehouse(spark, wh.root, wh.database) for _ in range(3)]
+    for n, build in enumerate(builds):
+        build.replace(spark.range(n), "numbers")
+    stale = wh.stale_versions(0)
+    assert [spark.read.parquet(path).count() for path in stale] == [0, 1]
+    assert wh.stale_versions(1) == [] and wh.table("numbers").count() == 2
+
+
+def test_sql_reads_the_stored_fact_table(spark, sf001, tmp_path):
+    # A copy of the inputs, so that they can change.
+    for name in ("event_log", "item_catalog"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    count = lambda: W.warehouse_sql_query_job(spark, str(tmp_path), "SELECT count(*) FROM {event_fact}").first()[0]
+    wh = W.warehouse_for(spark, str(tmp_path))
+    before, built = count(), wh.location(W.CLEAN_FACT_TABLE)
+    assert count() == before and wh.location(W.CLEAN_FACT_TABLE) == built
+    late = spark.read.parquet(f"{sf001}/event_log.parquet").limit(1).withColumn("event_type", F.lit("wish"))
+    late.write.mode("append").parquet(f"{tmp_path}/event_log.parquet")
+    assert count() == before + 1 and wh.location(W.CLEAN_FACT_TABLE) != built
+
+
 def test_discover_uses_like(spark, wh):
     for name in ["data_2022_oct", "datax2023", "backfill_q4"]:
         wh.replace(spark.range(1), name)
