@@ -172,7 +172,7 @@ def number_events(events: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
     before = F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ranged = rows.withColumn("_start", F.col("_rows_before") + before)
     out = expand_counts(ranged, "_c", index_col="_copy")
-    return out.select(*cols, (F.col("_start") + F.col("_copy") + 1).cast("int").alias("row_num"))
+    return out.select(*cols, (F.col("_start") + F.col("_copy") + 1).alias("row_num"))
 
 
 def dedupe_sql(keys: Sequence[str] = DEFAULT_KEYS, source: str = "event_log") -> str:
@@ -204,7 +204,7 @@ EXCEPT ALL
 _TIE_ORDER = "event_time, price ASC NULLS FIRST, user_id ASC NULLS FIRST, user_session ASC NULLS FIRST"
 
 NUMBER_EVENTS_SQL = f"""
-SELECT *, CAST(row_number() OVER (PARTITION BY event_type, product_id ORDER BY {_TIE_ORDER}) AS INTEGER) AS row_num
+SELECT *, row_number() OVER (PARTITION BY event_type, product_id ORDER BY {_TIE_ORDER}) AS row_num
 FROM event_log
 """
 

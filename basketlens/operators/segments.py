@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import days_before
+from basketlens.functions.columns import days_before, event_month
 from basketlens.operators.filters import PURCHASE
 
 NEW_CUSTOMER = "New customer"
@@ -22,6 +22,7 @@ LOYAL_CUSTOMER = "Loyal customer"
 LOYAL_TIERS = ("Platino", "Oro", "Plata")
 
 NEW_DAYS = 30
+LAPSE_DAYS = 90
 TIER_DAYS = (30, 60, 90)
 
 
@@ -75,6 +76,49 @@ def lifecycle_tiers(events: DataFrame, new_days: int = NEW_DAYS,
     return classify_lifecycle(spans, new_days, tier_days).drop("T")
 
 
+def tier_migration(events: DataFrame) -> DataFrame:
+    """Shoppers by their tier at each month start and at the one before: month_start, from_status, to_status, shoppers.
+
+    A tier at a month start knows only the events before it; ``from_status`` is
+    null for those who came in the month between.
+    """
+    last_month = F.trunc("_latest", "month")
+    months = (events.where("user_id is not null").groupBy("user_id", event_month("event_time").alias("month"))
+              .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+              .crossJoin(F.broadcast(events.agg(F.max("event_time").alias("_latest")))))
+    shopper = Window.partitionBy("user_id")  # a row for each month
+    # What a shopper did last in one month holds at all month starts up to the next active month.
+    until = F.coalesce(F.lead("month").over(shopper.orderBy("month")), last_month)
+    held = (months.withColumns({"first": F.min("first").over(shopper), "until": until, "since": F.add_months("month", 1)})
+            .where("since <= until")
+            .select("user_id", "first", "last", F.explode(F.expr("sequence(since, until, interval 1 month)")).alias("month_start")))
+    start = F.col("month_start").cast("timestamp_ntz")
+    tiers = held.withColumn("to_status", lifecycle_status(F.col("first"), F.col("last"), start))
+    before = F.lag("to_status").over(shopper.orderBy("month_start"))
+    return (tiers.withColumn("from_status", before).groupBy("month_start", "from_status", "to_status")
+            .agg(F.count("*").alias("shoppers")))
+
+
+def lapse_curve(events: DataFrame, quiet_days: int = LAPSE_DAYS) -> DataFrame:
+    """Share of shoppers still active by the whole days since their first event: days, at_risk, lapsed, active_share.
+
+    A shopper has lapsed whose last event lies ``quiet_days`` or more before the
+    latest event of all.  The others were active for at least the days up to that
+    time, and are counted as at risk until then (Kaplan and Meier's estimate).
+    """
+    spans = user_activity_span(events)
+    # The latest event may be one without a shopper, which has a row here too.
+    spans = attach_reference_time(spans, spans.agg(F.max("last_purchase_time").alias("T"))).where("user_id is not null")
+    limit, first, last = days_before("T", quiet_days), F.col("first_purchase_time"), F.col("last_purchase_time")
+    known = spans.where(first <= limit).select(
+        F.timestamp_diff("DAY", first, F.least(last, limit)).cast("int").alias("days"), (last <= limit).alias("_lapsed"))
+    by_day = known.groupBy("days").agg(F.count("*").alias("_n"), F.count(F.when(F.col("_lapsed"), 1)).alias("lapsed"))
+    later, earlier = Window.orderBy(F.desc("days")), Window.orderBy("days")  # a row for each number of days
+    left = by_day.withColumn("at_risk", F.sum("_n").over(later))
+    share = F.product(1 - F.col("lapsed") / F.col("at_risk")).over(earlier)
+    return left.select("days", "at_risk", "lapsed", share.alias("active_share"))
+
+
 def collapse_loyal_tiers(tier: Column) -> Column:
     """``Loyal customer`` for the three loyal tiers; other labels pass through."""
     return F.when(tier.isin(*LOYAL_TIERS), F.lit(LOYAL_CUSTOMER)).otherwise(tier)
@@ -156,3 +200,22 @@ FROM (SELECT user_id, count(*) AS events,
              min(event_time) AS first_purchase_time, max(event_time) AS last_purchase_time
       FROM event_log WHERE user_id IS NOT NULL GROUP BY user_id)
 """
+
+LAPSE_CURVE_SQL = f"""
+WITH s AS (SELECT user_id, min(event_time) AS a, max(event_time) AS b, {_T} - INTERVAL 90 DAY AS c
+           FROM event_log WHERE user_id IS NOT NULL GROUP BY 1),
+d AS (SELECT CAST(epoch_us(least(b, c) - a) // 86400000000 AS INTEGER) AS days, b <= c AS gone FROM s WHERE a <= c),
+n AS (SELECT days, sum(count(*)) OVER (ORDER BY days DESC) AS at_risk, count(*) FILTER (gone) AS lapsed FROM d GROUP BY days)
+SELECT n.days, CAST(n.at_risk AS BIGINT), n.lapsed,
+       (SELECT product(1 - m.lapsed / m.at_risk) FROM n m WHERE m.days <= n.days) FROM n
+"""
+
+TIER_MIGRATION_SQL = f"""
+WITH m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(event_time)), max(event_time), INTERVAL 1 MONTH)) AS TIMESTAMP) AS month_start
+           FROM event_log),
+s AS (SELECT month_start, user_id, min(event_time) AS first_purchase_time, max(event_time) AS last_purchase_time
+      FROM m JOIN event_log ON event_time < month_start WHERE user_id IS NOT NULL GROUP BY ALL),
+t AS (SELECT month_start, user_id, {_STATUS.replace(_T, "month_start")} AS status FROM s)
+SELECT CAST(t.month_start AS DATE), b.status, t.status, count(*)
+FROM t LEFT JOIN t b ON t.user_id = b.user_id AND b.month_start = t.month_start - INTERVAL 1 MONTH GROUP BY ALL
+"""

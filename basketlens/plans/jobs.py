@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.plans import reports, warehouse
+from basketlens.streaming import carts as stream_carts
 from basketlens.streaming import dedupe as stream_dedupe
 from basketlens.streaming import reports as stream_reports
 
@@ -24,7 +25,7 @@ def all_jobs() -> dict[str, Job]:
     for name in dir(warehouse):
         if name.endswith("_job"):
             jobs[name[: -len("_job")]] = getattr(warehouse, name)
-    for module in (stream_reports, stream_dedupe):
+    for module in (stream_reports, stream_dedupe, stream_carts):
         for name in dir(module):
             if name.startswith("streaming_"):
                 jobs[name] = getattr(module, name)

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import baskets, clustering, dedupe, distributions, enrich, reports, segments, shoppers
+from basketlens.operators import (
+    baskets, clustering, dedupe, distributions, enrich, paths, prices, recommend, reports, segments, shoppers, visits)
 from basketlens.plans.inputs import event_log, item_catalog
 
 
@@ -222,3 +223,38 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which shoppers are likely to come back within 30 days, beside whether they did."""
     return shoppers.return_forecast(event_log(spark, data_dir))
+
+
+def rebuild_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its visit, and a session id also where it had lost its own."""
+    return visits.rebuild_sessions(event_log(spark, data_dir))
+
+
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which each product's price stayed the same."""
+    return prices.price_history(event_log(spark, data_dir))
+
+
+def price_since_last_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the price had changed at each purchase since the shopper last viewed the product."""
+    return prices.price_since_last_view(event_log(spark, data_dir))
+
+
+def lapse_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of shoppers still active by the days since their first event."""
+    return segments.lapse_curve(event_log(spark, data_dir))
+
+
+def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shoppers who moved from one lifecycle tier to another, month by month."""
+    return segments.tier_migration(event_log(spark, data_dir))
+
+
+def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common paths from one purchased category to the next."""
+    return paths.category_paths(event_log(spark, data_dir), item_catalog(spark, data_dir))
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each shopper, chosen 30 days before the latest event, and whether they were bought."""
+    return recommend.recommend_products(event_log(spark, data_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import event_month, seconds_interval
-from basketlens.operators import clustering, distributions, reports, segments
+from basketlens.operators import brands, clustering, distributions, reports, segments
 from basketlens.operators.dedupe import DEFAULT_GAP_SECONDS, dedupe_events
 from basketlens.operators.enrich import enrich_events
 from basketlens.plans.inputs import EVENT_LOG, ITEM_CATALOG, event_lines, event_log, inputs_state, item_catalog
@@ -31,6 +31,7 @@ FILES_TABLE = "event_files"
 REPORT_TABLE = "event_file_report"
 QUARANTINE_TABLE = "quarantined_event_lines"
 CLEAN_FACT_TABLE = "clean_event_fact"
+BRAND_BUYERS_TABLE = "daily_brand_buyers"
 MONTH_COLUMN = "event_month"
 
 # First event time of the second batch in the incremental load.
@@ -270,6 +271,15 @@ def warehouse_sql_query_job(spark: SparkSession, data_dir: str, sql: str = TOP_B
     return spark.sql(sql, event_fact=stored_fact(spark, data_dir))
 
 
+def brand_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each brand's buyers by day as small summaries, and return its reach over 30 days from them.
+
+    ``brands.buyers_between`` answers any other range of days from the stored table.
+    """
+    daily = brands.daily_brand_buyers(event_log(spark, data_dir), item_catalog(spark, data_dir))
+    return brands.brand_reach(warehouse_for(spark, data_dir).replace(daily, BRAND_BUYERS_TABLE))
+
+
 def refresh_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table from the raw files, write every report on it, and return the daily sales."""
     wh = warehouse_for(spark, data_dir)

@@ -5,15 +5,17 @@ from __future__ import annotations
 import shutil
 import tempfile
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.operators import dedupe, reports, segments
+from basketlens.operators import dedupe, reports, segments, visits
 from basketlens.plans.inputs import event_log
 from basketlens.schemas import EVENT_SCHEMA
 from basketlens.sources.tables import Warehouse
+from basketlens.streaming import carts
 from basketlens.streaming import dedupe as sdedupe
 from basketlens.streaming import reports as sreports
 
@@ -65,6 +67,34 @@ def test_stream_event_mix(spark, landed):
     assert rows(got) == rows(reports.event_type_counts(events))
 
 
+def test_stream_cart_reminders(spark, landed):
+    folder, events = landed
+    got = run_with_restart(spark, folder, carts.remind_stream, "carts")
+    assert rows(got) == rows(visits.cart_reminders(events))
+
+
+def test_reminders_follow_the_clock_and_late_rows(spark, tmp_path):
+    """A reminder appears once its hour is over, and late events change or withdraw it, days later too."""
+    wh = Warehouse(spark, f"{tmp_path}/wh", "s_cart_clock")
+    batches = iter(range(99))
+
+    def arrive(*moves):
+        # Made-up moves of shopper 7, and of nobody, who only moves the clock.
+        rows = [(datetime(2022, 10, day, hour, minute), kind, product, None, user, None)
+                for day, hour, minute, kind, product, user in moves]
+        spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/in/b{next(batches)}")
+        stream = spark.readStream.schema(EVENT_SCHEMA).parquet(f"{tmp_path}/in/*")
+        return sorted((r.product_id, r.carted_at.strftime("%d %H:%M"), r.remind_at.strftime("%d %H:%M"))
+                      for r in carts.remind_stream(stream, wh, f"{tmp_path}/checkpoint").collect())
+
+    assert arrive((1, 23, 0, "cart", 1, 7), (1, 23, 20, "cart", 2, 7)) == []
+    assert arrive((2, 0, 20, "view", 9, None)) == []
+    assert arrive((2, 0, 21, "view", 9, None)) == [(1, "01 23:00", "02 00:20"), (2, "01 23:20", "02 00:20")]
+    assert arrive((9, 0, 0, "view", 9, None), (2, 0, 15, "purchase", 1, 7)) == [(2, "01 23:20", "02 01:15")]
+    assert arrive((2, 1, 10, "remove_from_cart", 2, 7)) == []
+    assert arrive((1, 22, 30, "cart", 3, 7)) == [(3, "01 22:30", "02 02:10")]
+
+
 def test_stream_daily_sales(spark, landed):
     folder, events = landed
     got = run_with_restart(spark, folder, sreports.daily_sales, "daily")
