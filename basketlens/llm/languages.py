@@ -164,7 +164,8 @@ def train(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Lang
     known = docs.where("lang is not null and text is not null")
     sizes = known.groupBy("lang").agg(F.count("*").alias("_texts"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
-    picked = known.join(sizes, "lang").where(draw * F.col("_texts") < texts_per_language).select("lang", "text")
+    # A row for each language, of which the model that all tasks get holds a whole column each.
+    picked = known.join(F.broadcast(sizes), "lang").where(draw * F.col("_texts") < texts_per_language).select("lang", "text")
     found = (picked.mapInArrow(run, "lang string, bin long, n long")
              .groupBy("lang", "bin").agg(F.sum("n").alias("n")).toArrow())
     names = sorted(set(found["lang"].to_pylist()))
