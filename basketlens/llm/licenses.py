@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import ahocorasick
@@ -29,9 +30,7 @@ MORE_NOTICES = {
     "all rights reserved": "all-rights-reserved",
 }
 TAG = "spdx license identifier"
-# Labels of identifiers that a notice names as well.
-IDENTIFIERS = {"apache-2.0": "apache-2", "gpl-2.0-only": "gpl-2", "gpl-2.0-or-later": "gpl-2", "gpl-2.0": "gpl-2",
-               "gpl-3.0-only": "gpl-3", "gpl-3.0-or-later": "gpl-3", "gpl-3.0": "gpl-3", "cc-by-nc-4.0": "cc-by-nc"}
+LABELS = sorted({*NOTICES.values(), *MORE_NOTICES.values()})
 ALLOWED = frozenset({"mit", "apache-2", "bsd-2-clause", "bsd-3-clause", "cc0", "isc", "mpl", "unlicense"})
 
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
@@ -43,6 +42,14 @@ WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <=
                    for b in range(256))
 
 
+@lru_cache(maxsize=10_000)
+def label_of(identifier: str) -> str:
+    """The label that the licence's notice has, whatever version the identifier names; else the identifier in lower case."""
+    name = identifier.lower().strip(".-")
+    plain = re.sub(r"(-only|-or-later|\+)$", "", name)
+    return next((label for label in LABELS if re.fullmatch(re.escape(label) + r"([-.][0-9.]+)?", plain)), name)
+
+
 class Expression(NamedTuple):
     """A parsed licence expression: the labels it names, and whether allowed licences satisfy it."""
 
@@ -97,8 +104,7 @@ def evaluate(text: str, allowed: frozenset[str] = ALLOWED) -> Expression | None:
         elif token.lower().endswith("-exception"):
             values.append(True)
         else:
-            name = token.lower().strip(".-")
-            labels.append(IDENTIFIERS.get(name, name))
+            labels.append(label_of(token))
             values.append(labels[-1] in allowed)
     return Expression(tuple(x for x in labels if x), all(values)) if any(labels) else None
 
@@ -155,10 +161,13 @@ def scan_text(text: str, phrases: ahocorasick.Automaton, allowed: frozenset[str]
     words = text.encode().translate(WORD_BYTES).split()
     line = " " + b" ".join(words).decode("latin-1") + " "
     places, more, tagged, notices = [], [], False, 0
+    at = word = 0  # the words before this place have been counted
     for end, phrase in phrases.iter(line):
         if phrase in NOTICES:
             start = end - len(phrase) - 1
-            places.append({"label": NOTICES[phrase], "word": line.count(" ", 0, start + 1) - 1})
+            word += line.count(" ", at, start) - line.count(" ", start, at)
+            at = start
+            places.append({"label": NOTICES[phrase], "word": word})
         elif phrase == TAG:
             tagged = True
         else:

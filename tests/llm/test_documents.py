@@ -195,6 +195,36 @@ def test_license_expressions():
     assert licenses.evaluate("((") is None
 
 
+@pytest.mark.parametrize("identifier, label", [
+    ("MIT", "mit"), ("Apache-2.0", "apache-2"), ("BSD-2-Clause", "bsd-2-clause"), ("BSD-3-Clause", "bsd-3-clause"),
+    ("CC0-1.0", "cc0"), ("ISC", "isc"), ("MPL-2.0", "mpl"), ("Unlicense", "unlicense")])
+def test_allowed_identifiers(identifier, label):
+    assert licenses.evaluate(identifier) == licenses.Expression((label,), True)
+
+
+def test_other_identifiers():
+    known = {"GPL-2.0-or-later": "gpl-2", "GPL-3.0+": "gpl-3", "LGPL-2.1-only": "lgpl", "CC-BY-NC-4.0": "cc-by-nc",
+             "CC-BY-NC-SA-4.0": "cc-by-nc-sa-4.0", "Apache-1.1": "apache-1.1"}
+    assert {name: licenses.evaluate(name) for name in known} == {
+        name: licenses.Expression((label,), False) for name, label in known.items()}
+
+
+def test_license_columns_equal_a_plain_search(spark, tmp_path):
+    rng, words = random.Random(9), ["under", "the", "MIT", "license", "Apache", "version", "2", "cc", "by", "nc", "été", "x-y", ","]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 400))) for _ in range(300)] + [None, "", "under the mit license " * 20_000]
+    texts = [t and t.replace("under the", "under the MIT license").replace("by nc", "cc/by-NC") for t in texts]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in licenses.document_licenses(spark, str(tmp_path)).collect():
+        text = re.sub("[A-Z]", lambda m: m[0].lower(), texts[row.doc_id] or "")
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text)
+        places = [(i, label) for phrase, label in licenses.NOTICES.items() for n in [len(phrase.split())]
+                  for i in range(len(found) - n + 1) if found[i] == phrase.split()[0] and found[i:i + n] == phrase.split()]
+        starts = [i for i, _ in places]
+        assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == (
+            len(found), len(places), min(starts, default=None), max(starts, default=None),
+            ",".join(sorted({label for _, label in places})))
+
+
 def test_license_notices(spark, odd, empty):
     text = ("Released UNDER the MIT-License. // SPDX-License-Identifier: BSD-3-Clause OR GPL-2.0-only\n"
             "under the mit license; apache license, version 2.0")
