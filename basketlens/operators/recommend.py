@@ -33,6 +33,8 @@ CONFIDENCE = {"view": 2.0, CART: 6.0, PURCHASE: 10.0}
 # Powers of the fit to choose from: the first one, unless another is clearly better.
 POWERS = (1.0, 0.0, 2.0)
 LEAST_FIT = 1e-4
+# Scores that a task holds at once: shoppers times products.
+SCORES_AT_ONCE = 4_000_000
 
 
 class Tastes(NamedTuple):
@@ -96,6 +98,14 @@ def shopper_baskets(events: DataFrame, until: datetime) -> DataFrame:
     return shoppers.join(pairs, "user_id", "left")
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], tastes: Tastes) -> Iterator[pa.RecordBatch]:
+    """The shoppers in turn, so few at a time that their scores for the whole catalogue fit in memory."""
+    rows = max(1, SCORES_AT_ONCE // max(1, len(tastes.products)))
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def read_baskets(batch: pa.RecordBatch, tastes: Tastes) -> tuple[list[tuple[np.ndarray, np.ndarray]], list[np.ndarray]]:
     baskets, owned = [], []
     for basket in batch.column("basket").to_pylist():
@@ -118,7 +128,7 @@ def choose_power(events: DataFrame, until: datetime, days: int) -> float:
     shared = events.sparkSession.sparkContext.broadcast(tastes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, shared.value):
             baskets, owned = read_baskets(batch, shared.value)
             fits, later = shared.value.fits(baskets), batch.column("later").to_pylist()
             hits = [sum(len(set(shared.value.products[places].tolist()) & set(bought)) for places, bought
@@ -146,7 +156,7 @@ def recommend_products(events: DataFrame, days: int = TEST_DAYS) -> DataFrame:
     shared = events.sparkSession.sparkContext.broadcast(tastes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, shared.value):
             baskets, owned = read_baskets(batch, shared.value)
             best = shared.value.best(shared.value.fits(baskets), owned, power)
             sizes = [len(places) for places in best]
