@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import (
-    baskets, clustering, dedupe, distributions, enrich, paths, prices, recommend, reports, segments, shoppers, visits)
+    baskets, clustering, dedupe, demand, distributions, enrich, paths, prices, recommend, reports, segments, shoppers,
+    visits)
 from basketlens.plans.inputs import event_log, item_catalog
 
 
@@ -258,3 +259,8 @@ def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each shopper, chosen 30 days before the latest event, and whether they were bought."""
     return recommend.recommend_products(event_log(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of each product expected to sell in the next 28 days, and a test on the last 28."""
+    return demand.demand_forecast(event_log(spark, data_dir))
