@@ -5,6 +5,9 @@ cell of the product grid.  Every vector is stored in its nearest cell.  As a
 query it visits cells from near to far (the multi-sequence order, by how much
 farther a cell is than the nearest one) up to an excess that reaches the wanted
 recall for vectors just similar enough.  What it meets there is verified.
+
+The codebooks grow with the root of the number of vectors, so a cell holds about
+as many in a large table as in a small one, and a query visits only a few cells more.
 """
 
 from __future__ import annotations
@@ -22,8 +25,12 @@ from basketlens.plans.inputs import read_table
 
 SIMILARITY = 0.95
 RECALL = 0.99
-CODEWORDS = 16
-TRAINING_VECTORS = 4_096
+# Codewords of each half.  The upper bound keeps the table of all cells, which is
+# broadcast, to a million rows; beyond 500 million vectors cells hold more of them.
+LEAST_CODEWORDS, MOST_CODEWORDS = 16, 1_024
+VECTORS_A_CELL = 512
+# The codebooks are learned from so many vectors, or so many for each codeword if that is more.
+TRAINING_VECTORS, TRAINING_VECTORS_A_CODEWORD = 4_096, 32
 BLOCK = 2_048
 
 
@@ -34,21 +41,55 @@ class Grid(NamedTuple):
     second: np.ndarray
     excess: float
 
-    def distances(self, x: np.ndarray) -> np.ndarray:
-        """How much farther than its nearest cell each cell is from each row, by squared distance."""
+    def halves(self, x: np.ndarray) -> list[np.ndarray]:
+        """How much farther than the nearest codeword each one is from each row's half, by squared distance."""
         at = self.first.shape[1]
         parts = []
         for half, book in ((x[:, :at], self.first), (x[:, at:], self.second)):
             d = (book**2).sum(1) - 2 * half @ book.T
             parts.append(d - d.min(1, keepdims=True))
-        return np.round(parts[0][:, :, None] + parts[1][:, None, :], 9).reshape(len(x), -1)
+        return parts
+
+    def home(self, x: np.ndarray) -> np.ndarray:
+        """The nearest cell of each row."""
+        first, second = (part.argmin(1) for part in self.halves(x))
+        return first * len(self.second) + second
+
+    def beyond(self, x: np.ndarray, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How much farther than its nearest cell the given cell is from each of the given rows."""
+        first, second = self.halves(x)
+        return np.round(first[rows, cells // len(self.second)] + second[rows, cells % len(self.second)], 9)
+
+    def visits(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and the cells that each visits, from near to far.
+
+        Only codewords within the excess can be part of such a cell, so few
+        pairs are looked at, however large the grid is.
+        """
+        first, second = self.halves(x)
+        (row, i), (other, j) = (np.nonzero(part <= self.excess + 1e-9) for part in (first, second))
+        counts = np.bincount(other, minlength=len(x))
+        pairs = counts[row]
+        place = np.arange(pairs.sum()) - np.repeat(np.cumsum(pairs) - pairs, pairs)
+        j = j[np.repeat((np.cumsum(counts) - counts)[row], pairs) + place]
+        row, i = np.repeat(row, pairs), np.repeat(i, pairs)
+        beyond = np.round(first[row, i] + second[row, j], 9)
+        order = np.lexsort((beyond, row))
+        order = order[beyond[order] <= self.excess]
+        return row[order], (i * len(self.second) + j)[order]
+
+
+def codewords_for(vectors: int, a_cell: int = VECTORS_A_CELL) -> int:
+    """Codewords of each half so that a cell holds about ``a_cell`` of so many vectors."""
+    return min(max(LEAST_CODEWORDS, round((vectors / a_cell) ** 0.5)), MOST_CODEWORDS)
 
 
 def codebook(x: np.ndarray, size: int, rng: np.random.Generator, rounds: int = 12) -> np.ndarray:
     """Centres of ``x`` by Lloyd's algorithm."""
     centres = x[rng.permutation(len(x))[:size]]
     for _ in range(rounds):
-        nearest = ((centres**2).sum(1) - 2 * x @ centres.T).argmin(1)
+        nearest = np.concatenate([((centres**2).sum(1) - 2 * x[at:at + BLOCK] @ centres.T).argmin(1)
+                                  for at in range(0, len(x), BLOCK)])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, x)
         counts = np.bincount(nearest, minlength=len(centres))[:, None]
@@ -56,21 +97,24 @@ def codebook(x: np.ndarray, size: int, rng: np.random.Generator, rounds: int = 1
     return centres
 
 
-def fit_grid(x: np.ndarray, similarity: float, recall: float, codewords: int = CODEWORDS) -> Grid:
+def fit_grid(x: np.ndarray, similarity: float, recall: float, codewords: int = LEAST_CODEWORDS) -> Grid:
     """Codebooks from unit vectors ``x``, and the excess that finds a share ``recall`` of barely similar ones.
 
-    Those are made by turning each vector by the largest allowed angle in a
-    random direction.
+    Those are made by turning vectors by the largest allowed angle in a random
+    direction.  They are not the ones the codebooks were learned from, which lie
+    nearer to their codewords than others do.
     """
     rng = np.random.default_rng(11)
     half = x.shape[1] // 2
-    grid = Grid(codebook(x[:, :half], codewords, rng), codebook(x[:, half:], codewords, rng), 0.0)
+    grid = Grid(codebook(x[::2, :half], codewords, rng), codebook(x[::2, half:], codewords, rng), 0.0)
+    x = x[1::2] if len(x) > 1 else x
     away = rng.standard_normal(x.shape)
     away -= (away * x).sum(1, keepdims=True) * x
     away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
     turned = similarity * x + np.sqrt(1 - similarity**2) * away
-    home = grid.distances(x).argmin(1)
-    return grid._replace(excess=float(np.quantile(grid.distances(turned)[np.arange(len(x)), home], recall)))
+    beyond = [grid.beyond(turned[at:at + BLOCK], np.arange(len(x[at:at + BLOCK])), grid.home(x[at:at + BLOCK]))
+              for at in range(0, len(x), BLOCK)]
+    return grid._replace(excess=float(np.quantile(np.concatenate(beyond), recall)))
 
 
 def usable(embedding: str = "embedding") -> Column:
@@ -105,24 +149,27 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.stack([nodes[other], nodes[label[other]]], 1)
 
 
-def linked_vectors(vectors: DataFrame, scratch: Scratch, name: str, similarity: float, recall: float) -> DataFrame:
-    """Partial results (vec_id, links, other) of comparing distinct vectors of equal width.
+def linked_vectors(vectors: DataFrame, size: int, scratch: Scratch, name: str, similarity: float,
+                   recall: float) -> DataFrame:
+    """Partial results (vec_id, links, other) of comparing ``size`` distinct vectors of equal width.
 
     Summing ``links`` gives the weight of all vectors linked to one.  ``other``
     names a linked vector; these suffice to connect each component.  A pair may
     be met from either side; it is counted where one side meets it, and once.
     """
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRAINING_VECTORS).select("embedding").toArrow()
-    grid = fit_grid(unit(sample.column("embedding")), similarity, recall)
+    codewords = codewords_for(size)
+    sampled = max(TRAINING_VECTORS, TRAINING_VECTORS_A_CODEWORD * codewords)
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sampled).select("embedding").toArrow()
+    grid = fit_grid(unit(sample.column("embedding")), similarity, recall, codewords)
 
     def place(batches):
-        for batch in (b for b in batches if b.num_rows):
-            d = grid.distances(unit(batch.column("embedding")))
-            order = np.argsort(d, axis=1, kind="stable")
-            visited = (np.take_along_axis(d, order, 1) <= grid.excess).sum(1)
-            cells = [row[:max(n, 1)] for row, n in zip(order, visited)]
+        for batch in (b.slice(at, BLOCK) for b in batches for at in range(0, b.num_rows, BLOCK)):
+            x = unit(batch.column("embedding"))
+            row, cells = grid.visits(x)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(x)))])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([c[0] for c in cells], pa.int32()), pa.array(cells, pa.list_(pa.int32()))],
+                [*batch.columns, pa.array(grid.home(x), pa.int32()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cells, pa.int32()))],
                 [*batch.schema.names, "home", "cells"])
 
     placed = vectors.mapInArrow(place, "vec_id long, embedding array<float>, copies long, home int, cells array<int>")
@@ -131,7 +178,7 @@ def linked_vectors(vectors: DataFrame, scratch: Scratch, name: str, similarity:
     visits = placed.select("vec_id", "embedding", "copies", "home", F.explode("cells").alias("cell"))
     many = placed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(
         (F.floor(F.count("*") / BLOCK) + 1).cast("int").alias("query_blocks"))
-    sizes = F.broadcast(blocks.withColumnRenamed("home", "cell").join(many, "cell"))  # a row for each of the grid's cells
+    sizes = F.broadcast(blocks.withColumnRenamed("home", "cell").join(many, "cell"))  # a row for each of the grid's cells, a million at most
     part = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     queries = (visits.join(sizes, "cell")
@@ -150,8 +197,7 @@ def linked_vectors(vectors: DataFrame, scratch: Scratch, name: str, similarity:
         other = ids[0][a] != ids[1][b]
         a, b = a[other], b[other]
         # The stored vector visits this query's cell as well: that meeting counts for it.
-        back = grid.distances(y)[b, left.column("home").to_numpy()[a]] <= grid.excess
-        back |= left.column("home").to_numpy()[a] == right.column("home").to_numpy()[b]
+        back = grid.beyond(y, b, left.column("home").to_numpy()[a]) <= grid.excess
         links = spanning_links(ids[0][a], ids[1][b]) if len(a) else np.zeros((0, 2), np.int64)
         counts = [np.bincount(a, copies[1][b], left.num_rows), np.bincount(b, copies[0][a] * ~back, right.num_rows)]
         return pa.table({
@@ -181,10 +227,10 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, recall: flo
     good = rows.where(F.col("vec_id").isNotNull() & usable())
     classes = scratch.keep(good.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")),
                            "classes")
-    widths = [r.width for r in classes.select(F.size("embedding").alias("width")).distinct().collect()]
+    widths = dict(map(tuple, classes.groupBy(F.size("embedding")).count().collect()))
     distinct = classes.select(F.col("first_id").alias("vec_id"), "embedding", "copies")
-    parts = [linked_vectors(distinct.where(F.size("embedding") == w), scratch, f"placed-{w}", similarity, recall)
-             for w in sorted(widths)]
+    parts = [linked_vectors(distinct.where(F.size("embedding") == w), n, scratch, f"placed-{w}", similarity, recall)
+             for w, n in sorted(widths.items())]
     found = parts[0] if parts else distinct.selectExpr("vec_id", "copies as links", "vec_id as other")
     for part in parts[1:]:
         found = found.union(part)

@@ -6,7 +6,7 @@ import numpy as np
 
 from basketlens.llm.components import connected_components
 from basketlens.llm.shared import Scratch
-from basketlens.llm.vectors import near_vectors
+from basketlens.llm.vectors import codewords_for, fit_grid, near_vectors
 
 
 def test_links_and_components(spark):
@@ -38,3 +38,25 @@ def test_components_of_a_long_path(spark):
 
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_work_grows_with_the_table():
+    """Four times the vectors cost little more than four times the comparisons, and barely similar ones still meet."""
+    met = []
+    for n in (5_000, 20_000):
+        rng = np.random.default_rng(5)
+        x = rng.standard_normal((n, 64))
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        grid = fit_grid(x[:4_096], 0.95, 0.99, codewords_for(n, a_cell=8))
+        away = rng.standard_normal(x.shape)
+        away -= (away * x).sum(1, keepdims=True) * x
+        near = 0.951 * x + (1 - 0.951**2) ** 0.5 * away / np.linalg.norm(away, axis=1, keepdims=True)
+        home = grid.home(x)
+        row, cells = grid.visits(near)
+        assert len(np.unique(row[cells == home[row]])) >= 0.98 * n
+        assert (grid.beyond(near, row, cells) <= grid.excess).all()
+        first = np.unique(row, return_index=True)[1]
+        assert (cells[first] == grid.home(near)).all()
+        row, cells = grid.visits(x)
+        met.append(np.bincount(home, minlength=len(grid.first) * len(grid.second))[cells].sum())
+    assert met[1] <= 6 * met[0]
