@@ -110,10 +110,11 @@ def window_rows(marked: DataFrame, window: int) -> DataFrame:
     """Windows that still need a look, and ranges of windows that are known to be repeated.
 
     ``marked`` has each document's shared landmarks and whether their
-    surroundings occur earlier.  A known range has no hash.
+    surroundings occur earlier.  A known range has no hash.  Others have two
+    independent ones, so that no two windows are taken for equal by chance.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["hash", "doc_id", "row_key", "first", "last", "known"]
+        names = ["hash", "other_hash", "doc_id", "row_key", "first", "last", "known"]
         for batch in batches:
             parts: list[tuple] = []
             for doc_id, key, text, marks in zip(batch.column("doc_id").to_pylist(), batch.column("row_key").to_pylist(),
@@ -128,16 +129,24 @@ def window_rows(marked: DataFrame, window: int) -> DataFrame:
                 near = covered(n, low, np.clip(start[at] + 1, low, n))
                 known = known[first[known] <= last[known]]
                 left = np.flatnonzero(near & ~covered(n, first[known], last[known] + 1))
-                hashes = Slices(words)(left, left + window)
                 size = len(left) + len(known)
-                parts.append((np.append(hashes, np.zeros(len(known), np.uint64)).view(np.int64), np.full(size, doc_id), np.full(size, key),
+                hashes = np.zeros((2, size), np.uint64)
+                if len(left):
+                    hashes[:, :len(left)] = [Slices(w)(left, left + window) for w in (words, mixed(words))]
+                parts.append((*hashes.view(np.int64), np.full(size, doc_id), np.full(size, key),
                               np.concatenate([left, first[known]]), np.concatenate([left, last[known]]),
                               np.arange(size) >= len(left)))
-            columns = list(map(np.concatenate, zip(*parts))) if parts else [np.zeros(0, np.int64)] * 6
+            columns = list(map(np.concatenate, zip(*parts))) if parts else [np.zeros(0, np.int64)] * 7
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5].astype(bool))], names)
+                [*(pa.array(c, pa.int64()) for c in columns[:6]), pa.array(columns[6].astype(bool))], names)
 
-    return marked.mapInArrow(run, "hash long, doc_id long, row_key long, first long, last long, known boolean")
+    return marked.mapInArrow(run, "hash long, other_hash long, doc_id long, row_key long, first long, last long, known boolean")
+
+
+def shared_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """The keys that different documents share, with the first of these."""
+    ids = rows.groupBy(*keys).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    return ids.where("first_doc < last_doc").drop("last_doc")
 
 
 def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, with_text: bool = False) -> DataFrame:
@@ -154,27 +163,25 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, with_text
     if window < WINDOW_WORDS:
         raise ValueError(f"windows need at least {WINDOW_WORDS} words")
     scratch = Scratch(docs.sparkSession, "repeated-words")
-
-    def in_two_documents(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        """The keys that different documents share, with the first of these."""
-        ids = rows.groupBy(*keys).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        return scratch.keep(ids.where("first_doc < last_doc").drop("last_doc"), name)
+    row = ["doc_id", "row_key"]
 
     # Groups are summed up before they move and joined back to their members, so
     # that a landmark or window in very many documents spreads over tasks.
     every = scratch.keep(landmark_rows(docs, window), "landmarks")
-    shared = scratch.keep(every.join(in_two_documents(every, ["name"], "names"), "name", "left_semi"), "shared")
+    shared = scratch.keep(every.join(scratch.keep(shared_keys(every, "name"), "names"), "name", "left_semi"), "shared")
     scratch.drop("landmarks")
-    alike = shared.join(in_two_documents(shared, ["name", "around"], "surroundings"), ["name", "around"], "left")
+    around = scratch.keep(shared_keys(shared, "name", "around"), "surroundings")
+    alike = shared.join(around, ["name", "around"], "left")
     earlier = F.coalesce(F.col("first_doc") < F.col("doc_id"), F.lit(False)).alias("earlier")
-    marks = alike.select("row_key", "start", earlier).groupBy("row_key").agg(
+    marks = alike.select(*row, "start", earlier).groupBy(*row).agg(
         F.collect_list(F.struct("start", "earlier")).alias("marks"))
     packed = compressed(docs)
-    looked = scratch.keep(window_rows(packed.join(marks, "row_key"), window), "windows")
+    looked = scratch.keep(window_rows(packed.join(marks, row), window), "windows")
     unknown = looked.where("not known")
-    repeated = unknown.join(in_two_documents(unknown, ["hash"], "repeated"), "hash").where("first_doc < doc_id")
-    found = looked.where("known").select("row_key", "first", "last").union(repeated.select("row_key", "first", "last"))
-    ranges = scratch.keep(found.groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("ranges")), "ranges")
+    hashes = ["hash", "other_hash"]
+    repeated = unknown.join(scratch.keep(shared_keys(unknown, *hashes), "repeated"), hashes).where("first_doc < doc_id")
+    found = looked.where("known").select(*row, "first", "last").union(repeated.select(*row, "first", "last"))
+    ranges = scratch.keep(found.groupBy(*row).agg(F.collect_list(F.struct("first", "last")).alias("ranges")), "ranges")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,7 +202,7 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, with_text
             yield pa.RecordBatch.from_arrays(arrays[:4 + with_text], names[:4 + with_text])
 
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", kept_text string" * with_text
-    return packed.join(ranges, "row_key", "left").select("doc_id", "packed", "ranges").mapInArrow(run, schema)
+    return packed.join(ranges, row, "left").select("doc_id", "packed", "ranges").mapInArrow(run, schema)
 
 
 def document_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:

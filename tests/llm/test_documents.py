@@ -321,3 +321,9 @@ def test_large_benchmarks_are_searched_in_parts(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [*((i, i) for i in range(12)), (12, 0), (12, 7)]
     assert sorted(found) == sorted(decontamination.find_passages(docs, benchmark).collect())
     assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark, most_chars=400).collect()] == [13]
+
+
+def test_windows_are_equal_only_if_both_hashes_are(spark):
+    rows = [(7, 1, 1), (7, 1, 2), (7, 2, 0), (8, 1, 3), (8, 1, 3)]  # made up: hash, other_hash, doc_id
+    windows = spark.createDataFrame(rows, "hash long, other_hash long, doc_id long")
+    assert [tuple(r) for r in repeated_words.shared_keys(windows, "hash", "other_hash").collect()] == [(7, 1, 1)]
