@@ -6,8 +6,8 @@ query it visits cells from near to far (the multi-sequence order, by how much
 farther a cell is than the nearest one) up to an excess that reaches the wanted
 recall for vectors just similar enough.  What it meets there is verified.
 
-The codebooks grow with the root of the number of vectors, so a cell holds about
-as many in a large table as in a small one, and a query visits only a few cells more.
+The codebooks grow with the table, so that cells hold fewer vectors in a large one.
+That makes up for most of the cells that a query visits in addition there.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from basketlens.plans.inputs import read_table
 SIMILARITY = 0.95
 RECALL = 0.99
 # Codewords of each half.  The upper bound keeps the table of all cells, which is
-# broadcast, to a million rows; beyond 500 million vectors cells hold more of them.
+# broadcast, to a million rows; beyond 50 million vectors cells fill up again.
 LEAST_CODEWORDS, MOST_CODEWORDS = 16, 1_024
 VECTORS_A_CELL = 512
 # The codebooks are learned from so many vectors, or so many for each codeword if that is more.
@@ -80,8 +80,12 @@ class Grid(NamedTuple):
 
 
 def codewords_for(vectors: int, a_cell: int = VECTORS_A_CELL) -> int:
-    """Codewords of each half so that a cell holds about ``a_cell`` of so many vectors."""
-    return min(max(LEAST_CODEWORDS, round((vectors / a_cell) ** 0.5)), MOST_CODEWORDS)
+    """Codewords of each half, so that a cell holds at most about ``a_cell`` of so many vectors.
+
+    The root would keep their number the same; the power is larger for the
+    cells that are visited in addition.
+    """
+    return min(max(LEAST_CODEWORDS, round((vectors / a_cell) ** 0.6)), MOST_CODEWORDS)
 
 
 def codebook(x: np.ndarray, size: int, rng: np.random.Generator, rounds: int = 12) -> np.ndarray:
