@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketlens.plans import warehouse as W
 from basketlens.schemas import ITEM_SCHEMA
+from basketlens.session import warehouse_root
 from basketlens.sources.tables import Warehouse, check_name
 
 
@@ -133,3 +136,11 @@ def test_odd_file_names_still_load_and_merge(spark, wh):
     assert W.merge_event_tables(wh).count() == 2
     # The catalog holds only the name it accepts.
     assert W.merge_catalog_tables(wh).count() == 1
+
+
+def test_the_default_warehouse_folder_serves_a_cluster_too(caplog):
+    # A made-up session on a remote master, with the folder that Spark takes when none is named.
+    root = f"file:{os.getcwd()}/spark-warehouse"
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": root}, sparkContext=SimpleNamespace(master="spark://host:7077"))
+    assert warehouse_root(session) == root
+    assert "have to share" in caplog.text
