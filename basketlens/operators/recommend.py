@@ -6,6 +6,10 @@ dealt with, so any number of shoppers is scored in one pass, against the vectors
 of the catalogue.  A product's popularity is multiplied by how much better it fits
 this shopper than the average one.  Whether tastes differ enough for that is
 decided on the days just before the forecast.
+
+Products are kept in nested groups of similar ones.  A shopper skips every group
+whose best possible score is below ten products found already, so the lists are
+those of the whole catalogue, but a larger one costs each shopper hardly more.
 """
 
 from __future__ import annotations
@@ -33,8 +37,12 @@ CONFIDENCE = {"view": 2.0, CART: 6.0, PURCHASE: 10.0}
 # Powers of the fit to choose from: the first one, unless another is clearly better.
 POWERS = (1.0, 0.0, 2.0)
 LEAST_FIT = 1e-4
-# Scores that a task holds at once: shoppers times products.
+# Shoppers that a task scores together, and products and groups that it holds for them.
+SHOPPERS_AT_ONCE = 2_000
 SCORES_AT_ONCE = 4_000_000
+# Products in the smallest groups, and how many of these give the first ten.
+GROUP_SIZE = 32
+FIRST_GROUPS = 4
 
 
 class Tastes(NamedTuple):
@@ -45,22 +53,111 @@ class Tastes(NamedTuple):
     usual: np.ndarray
     purchases: np.ndarray
 
-    def fits(self, baskets: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """How much better than usual every product fits each shopper, from the places and confidence in their basket."""
+    def shoppers(self, baskets: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The vector of each shopper, from the places and confidence in their basket."""
         square = self.vectors.T @ self.vectors + RIDGE * np.eye(self.vectors.shape[1])
         shoppers = np.zeros((len(baskets), self.vectors.shape[1]))
         for i, (places, confidence) in enumerate(baskets):
             y = self.vectors[places]
             shoppers[i] = np.linalg.solve(square + (y.T * confidence) @ y, y.T @ (1 + confidence))
-        return np.maximum(shoppers @ self.vectors.T / self.usual, LEAST_FIT)
+        return shoppers
+
+
+class Ranking:
+    """Finds the best products of shoppers, by popularity times a ``power`` of how much better than usual they fit."""
+
+    def __init__(self, tastes: Tastes, power: float):
+        self.tastes, self.power = tastes, power
+        self.sellers = np.argsort(-tastes.purchases, kind="stable")
+        # One more product than there is fills up the groups; nobody ever gets it.
+        self.sold = np.append(np.log(tastes.purchases + 0.5), -np.inf)
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        if not power or not len(tastes.products):
+            return
+        weights = (tastes.purchases + 0.5) ** (1 / power) / tastes.usual
+        vectors = tastes.vectors * weights[:, None]
+        vectors = np.vstack([vectors, vectors[:1]])
+        n = len(tastes.products)
+        depth = max(0, int(np.ceil(np.log2(n / GROUP_SIZE))))
+        members = np.full(-(-n // 2**depth) * 2**depth, n)
+        members[:n] = np.arange(n)
+        for level in range(depth + 1):
+            members = members.reshape(2**level, -1)
+            held = vectors[members]
+            low, high = held.min(axis=1), held.max(axis=1)
+            self.levels.append((low, high, self.sold[members].max(axis=1)))
+            if level < depth:  # halve each group where it is widest
+                widest = np.argmax(high - low, axis=1)[:, None, None]
+                order = np.argsort(np.take_along_axis(held, widest, axis=2)[:, :, 0], axis=1, kind="stable")
+                members = np.take_along_axis(members, order, axis=1)
+        self.members = members
+
+    def limits(self, shoppers: np.ndarray, level: int, groups: np.ndarray) -> np.ndarray:
+        """A score that no product of the group exceeds, for each shopper and group."""
+        low, high, sold = (values[groups] for values in self.levels[level])
+        most = np.maximum(shoppers * low, shoppers * high).sum(axis=-1)
+        with np.errstate(divide="ignore"):
+            fitting = self.power * np.log(np.maximum(most, 0))
+        return np.maximum(fitting, self.power * np.log(LEAST_FIT) + sold) + 1e-9
 
-    def best(self, fits: np.ndarray, owned: list[np.ndarray], power: float) -> list[np.ndarray]:
+    def scores(self, shoppers: np.ndarray, places: np.ndarray) -> np.ndarray:
+        known = np.minimum(places, len(self.tastes.products) - 1)
+        fits = (shoppers * self.tastes.vectors[known]).sum(axis=-1) / self.tastes.usual[known]
+        return self.power * np.log(np.maximum(fits, LEAST_FIT)) + self.sold[places]
+
+    def best(self, shoppers: np.ndarray, owned: list[np.ndarray]) -> list[np.ndarray]:
         """Places of the ten best products for each shopper, without those bought before."""
-        scores = power * np.log(fits) + np.log(self.purchases + 0.5)
-        for row, places in zip(scores, owned):
-            row[places] = -np.inf
-        order = np.argsort(-scores, axis=1, kind="stable")[:, :LIST_LENGTH]
-        return [places[np.isfinite(row[places])] for row, places in zip(scores, order)]
+        if self.power and shoppers.any(axis=1).all():
+            return self.fitting(shoppers, owned)
+        # Without tastes, popularity alone decides.
+        lists = [self.sellers[:LIST_LENGTH + len(places)] for places in owned]
+        lists = [found[~np.isin(found, places)][:LIST_LENGTH] for found, places in zip(lists, owned)]
+        known = np.flatnonzero(shoppers.any(axis=1)) if self.power else ()
+        if len(known):
+            for i, found in zip(known, self.fitting(shoppers[known], [owned[i] for i in known])):
+                lists[i] = found
+        return lists
+
+    def fitting(self, shoppers: np.ndarray, owned: list[np.ndarray]) -> list[np.ndarray]:
+        count, size = len(shoppers), len(self.sold)
+        bought = np.sort(np.concatenate([i * size + places for i, places in enumerate(owned)]))
+
+        def new_scores(who: np.ndarray, places: np.ndarray) -> np.ndarray:
+            scores, pairs = self.scores(shoppers[who], places), who * size + places
+            if len(bought):
+                scores[bought[np.minimum(np.searchsorted(bought, pairs), len(bought) - 1)] == pairs] = -np.inf
+            return scores
+
+        # The tenth best product of a few promising groups: what scores less is out.
+        everyone = np.arange(count)[:, None]
+        groups = np.zeros((count, 1), np.int64)
+        for level in range(1, len(self.levels)):
+            groups = np.concatenate([2 * groups, 2 * groups + 1], axis=1)
+            if groups.shape[1] > FIRST_GROUPS:
+                limits = self.limits(shoppers[:, None], level, groups)
+                groups = np.take_along_axis(groups, np.argpartition(-limits, FIRST_GROUPS, axis=1)[:, :FIRST_GROUPS], axis=1)
+        first = self.members[groups].reshape(count, -1)
+        scores = new_scores(np.broadcast_to(everyone, first.shape), first)
+        least = np.full(count, -np.inf)
+        if first.shape[1] >= LIST_LENGTH:
+            least = np.partition(scores, -LIST_LENGTH, axis=1)[:, -LIST_LENGTH]
+
+        who, groups = np.arange(count), np.zeros(count, np.int64)
+        for level in range(1, len(self.levels)):
+            who, groups = np.repeat(who, 2), np.stack([2 * groups, 2 * groups + 1], axis=1).ravel()
+            kept = self.limits(shoppers[who], level, groups) >= least[who]
+            who, groups = who[kept], groups[kept]
+            if len(who) * GROUP_SIZE > SCORES_AT_ONCE and count > 1:
+                half = count // 2
+                return self.fitting(shoppers[:half], owned[:half]) + self.fitting(shoppers[half:], owned[half:])
+        places = self.members[groups].ravel()
+        who = np.repeat(who, self.members.shape[1])
+        scores = new_scores(who, places)
+        kept = np.isfinite(scores) & (scores >= least[who] - 1e-9)
+        who, places, scores = who[kept], places[kept], scores[kept]
+        order = np.lexsort((places, -scores, who))
+        ends = np.cumsum(np.bincount(who, minlength=count))
+        return [found[:LIST_LENGTH] for found in np.split(places[order], ends[:-1])]
 
 
 def shopper_products(events: DataFrame, until: datetime) -> DataFrame:
@@ -75,8 +172,9 @@ def shopper_products(events: DataFrame, until: datetime) -> DataFrame:
 def learn_tastes(events: DataFrame, until: datetime) -> Tastes:
     """Vectors of all products seen up to ``until``; only these and the products' purchases reach the driver."""
     seen = events.where((F.col("event_time") <= F.lit(until)) & F.col("product_id").isNotNull())
-    sold = dict(map(tuple, seen.groupBy("product_id").agg(F.count(F.when(F.col("event_type") == PURCHASE, 1))).collect()))
-    products = np.array(sorted(sold), np.int64)
+    sold = (seen.groupBy("product_id").agg(F.count(F.when(F.col("event_type") == PURCHASE, 1)).alias("purchases"))
+            .toArrow().sort_by("product_id"))
+    products = sold["product_id"].to_numpy().astype(np.int64)
     vectors, average = np.zeros((len(products), RANK)), np.zeros(RANK)
     # The model needs small numbers as ids; two shoppers who share one only blur each other a little.
     ratings = shopper_products(events, until).select(
@@ -87,7 +185,7 @@ def learn_tastes(events: DataFrame, until: datetime) -> Tastes:
         factors = model.itemFactors.toArrow()
         vectors[np.searchsorted(products, factors["id"].to_numpy())] = np.stack(factors["features"].to_numpy())
         average[:] = model.userFactors.agg(*[F.avg(F.col("features")[k]) for k in range(RANK)]).first()
-    return Tastes(products, vectors, np.maximum(vectors @ average, 1e-9), np.array([sold[p] for p in products.tolist()], np.float64))
+    return Tastes(products, vectors, np.maximum(vectors @ average, 1e-9), sold["purchases"].to_numpy().astype(np.float64))
 
 
 def shopper_baskets(events: DataFrame, until: datetime) -> DataFrame:
@@ -98,12 +196,11 @@ def shopper_baskets(events: DataFrame, until: datetime) -> DataFrame:
     return shoppers.join(pairs, "user_id", "left")
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], tastes: Tastes) -> Iterator[pa.RecordBatch]:
-    """The shoppers in turn, so few at a time that their scores for the whole catalogue fit in memory."""
-    rows = max(1, SCORES_AT_ONCE // max(1, len(tastes.products)))
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shoppers in turn, so few at a time that what is held for them fits in memory."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        for start in range(0, batch.num_rows, SHOPPERS_AT_ONCE):
+            yield batch.slice(start, SHOPPERS_AT_ONCE)
 
 
 def read_baskets(batch: pa.RecordBatch, tastes: Tastes) -> tuple[list[tuple[np.ndarray, np.ndarray]], list[np.ndarray]]:
@@ -125,14 +222,15 @@ def choose_power(events: DataFrame, until: datetime, days: int) -> float:
                          & (F.col("event_time") <= F.lit(until)) & F.col("product_id").isNotNull())
     test = shopper_baskets(events, before).join(
         later.groupBy("user_id").agg(F.collect_set("product_id").alias("later")), "user_id")
-    shared = events.sparkSession.sparkContext.broadcast(tastes)
+    shared = events.sparkSession.sparkContext.broadcast([Ranking(tastes, power) for power in POWERS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, shared.value):
-            baskets, owned = read_baskets(batch, shared.value)
-            fits, later = shared.value.fits(baskets), batch.column("later").to_pylist()
-            hits = [sum(len(set(shared.value.products[places].tolist()) & set(bought)) for places, bought
-                        in zip(shared.value.best(fits, owned, power), later)) for power in POWERS]
+        tastes = shared.value[0].tastes
+        for batch in small_batches(batches):
+            baskets, owned = read_baskets(batch, tastes)
+            shoppers, later = tastes.shoppers(baskets), batch.column("later").to_pylist()
+            hits = [sum(len(set(tastes.products[places].tolist()) & set(bought)) for places, bought
+                        in zip(ranking.best(shoppers, owned), later)) for ranking in shared.value]
             yield pa.RecordBatch.from_arrays([pa.array(POWERS), pa.array(hits, pa.int64())], ["power", "hits"])
 
     hits = dict(map(tuple, test.mapInArrow(run, "power double, hits long").groupBy("power").agg(F.sum("hits")).collect()))
@@ -153,18 +251,19 @@ def recommend_products(events: DataFrame, days: int = TEST_DAYS) -> DataFrame:
         return events.sparkSession.createDataFrame([], "user_id bigint, rank int, product_id int, bought boolean")
     now = latest - timedelta(days=days)
     power, tastes = choose_power(events, now, days), learn_tastes(events, now)
-    shared = events.sparkSession.sparkContext.broadcast(tastes)
+    shared = events.sparkSession.sparkContext.broadcast(Ranking(tastes, power))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, shared.value):
-            baskets, owned = read_baskets(batch, shared.value)
-            best = shared.value.best(shared.value.fits(baskets), owned, power)
+        tastes = shared.value.tastes
+        for batch in small_batches(batches):
+            baskets, owned = read_baskets(batch, tastes)
+            best = shared.value.best(tastes.shoppers(baskets), owned)
             sizes = [len(places) for places in best]
             places = np.concatenate([*best, np.zeros(0, np.int64)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("user_id").take(pa.array(np.repeat(np.arange(len(best)), sizes))),
                  pa.array(np.concatenate([np.arange(n) + 1 for n in [*sizes, 0]]).astype(np.int32)),
-                 pa.array(shared.value.products[places].astype(np.int32))], ["user_id", "rank", "product_id"])
+                 pa.array(tastes.products[places].astype(np.int32))], ["user_id", "rank", "product_id"])
 
     lists = shopper_baskets(events, now).mapInArrow(run, "user_id bigint, rank int, product_id int")
     later = (events.where((F.col("event_type") == PURCHASE) & (F.col("event_time") > F.lit(now)))

@@ -7,6 +7,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 from basketlens.operators import brands, paths, prices, recommend, segments, visits
@@ -93,6 +94,25 @@ def test_recommendations_keep_to_a_shopper_s_group(events_df):
     assert sum(r.product_id // 1000 == r.user_id % 2 for r in got if r.user_id < 200) > 0.9 * 2000
 
 
+def test_best_products_are_found_without_scoring_all(monkeypatch):
+    # Made-up tastes of 60 shoppers and 20,000 products.
+    rng = np.random.default_rng(5)
+    vectors, count = np.abs(rng.normal(size=(20_000, 4))) * (rng.random((20_000, 4)) < 0.7), 20_000
+    tastes = recommend.Tastes(np.arange(count), vectors, np.maximum(vectors @ np.ones(4), 1e-9), rng.zipf(1.5, count) % 500 * 1.0)
+    shoppers = rng.normal(size=(60, 4)) + 0.5
+    shoppers[7] = 0
+    owned = [rng.choice(count, i, replace=False) for i in range(60)]
+    asked, scores = [], recommend.Ranking.scores
+    monkeypatch.setattr(recommend.Ranking, "scores", lambda self, s, places: asked.append(places.size) or scores(self, s, places))
+    for power in recommend.POWERS:
+        want = power * np.log(np.maximum(shoppers @ vectors.T / tastes.usual, recommend.LEAST_FIT)) + np.log(tastes.purchases + 0.5)
+        for row, places in zip(want, owned):
+            row[places] = -np.inf
+        got = recommend.Ranking(tastes, power).best(shoppers, owned)
+        assert [g.tolist() for g in got] == np.argsort(-want, axis=1, kind="stable")[:, :10].tolist()
+    assert sum(asked) < 0.1 * 2 * 60 * count
+
+
 def test_recommendations_of_a_small_shop(events_df):
     rows = bought((1, 0, 10), (1, 0, 11), (2, 0, 11), (2, 40 * 24, 10), (3, 40 * 24, 10))
     got = recommend.recommend_products(events_df(rows)).collect()
