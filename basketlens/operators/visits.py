@@ -92,33 +92,37 @@ def rebuild_sessions(events: DataFrame, pause_seconds: int = SESSION_PAUSE) -> D
     visit without any gets a new id, made of shopper and start.  Events without
     a shopper keep their session.
     """
-    block = time_bucket(F.col("event_time"), pause_seconds)
-    moments = (events.where("user_id is not null").groupBy("user_id", block.alias("block"), "event_time")
-               .agg(F.min("user_session").alias("_own")))
-    named = F.when(F.col("_own").isNotNull(), F.col("event_time"))
+    columns, time = events.columns, F.col("event_time")
+    events = events.withColumn("_block", time_bucket(time, pause_seconds))
+    # Dealt out by block, the rows of one moment are together too: both aggregates take one shuffle.
+    moments = (events.where("user_id is not null").select("user_id", F.col("_block").alias("block"), "event_time", "user_session")
+               .repartition("user_id", "block")
+               .groupBy("user_id", "block", "event_time").agg(F.min("user_session").alias("_own")))
+    named = F.when(F.col("_own").isNotNull(), time)
     blocks = moments.groupBy("user_id", "block").agg(
         F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"),
         F.min_by("_own", named).alias("_first"), F.max_by("_own", named).alias("_last"))
+    # Session ids are most of a row, and most blocks have a single one: it is kept once.
+    blocks = blocks.withColumn("_last", F.nullif("_last", "_first"))
     visit = Window.partitionBy("user_id", "visit_start")
     up_to_now = (Window.unboundedPreceding, -1)
 
-    def nearest(name: str, order: Column, window, frame: tuple[int, int]) -> Column:
+    def nearest(name: str | Column, order: Column, window, frame: tuple[int, int]) -> Column:
         return F.last(name, ignorenulls=True).over(window.orderBy(order).rowsBetween(*frame))
 
     blocks = visits(blocks, pause_seconds).select(
-        "user_id", "block", "visit_start", nearest("_last", F.col("block"), visit, up_to_now).alias("_before"),
+        "user_id", F.col("block").alias("_block"), "visit_start",
+        nearest(F.coalesce("_last", "_first"), F.col("block"), visit, up_to_now).alias("_before"),
         nearest("_first", F.col("block").desc(), visit, up_to_now).alias("_after"))
-    inside = Window.partitionBy("user_id", "block")
-    time = F.col("event_time")
+    blocks = blocks.withColumn("_after", F.when(F.col("_before").isNull(), F.col("_after")))
+    inside = Window.partitionBy("user_id", "_block")
     new_id = F.concat(F.col("user_id").cast("string"), F.lit(" "), _seconds_text(F.col("visit_start")))
-    found = (moments.join(blocks, ["user_id", "block"])
-             .withColumn("_earlier", nearest("_own", time, inside, (Window.unboundedPreceding, 0)))
-             .withColumn("_later", nearest("_own", time.desc(), inside, up_to_now))
-             .select("user_id", "event_time", "visit_start",
-                     F.coalesce("_earlier", "_before", "_later", "_after", new_id).alias("_session")))
-    return (events.join(found, ["user_id", "event_time"], "left")
-            .select(*[events[c] for c in events.columns], "visit_start",
-                    F.coalesce(events["user_session"], "_session").alias("session_id")))
+    found = F.coalesce("_earlier", "_before", "_later", "_after", new_id)
+    return (events.join(blocks, ["user_id", "_block"], "left")
+            .withColumn("_own", F.min("user_session").over(Window.partitionBy("user_id", "_block", "event_time")))
+            .withColumn("_earlier", nearest("_own", time, inside, (Window.unboundedPreceding, 0)))
+            .withColumn("_later", nearest("_own", time.desc(), inside, up_to_now))
+            .select(*columns, "visit_start", F.coalesce("user_session", F.when(F.col("user_id").isNotNull(), found)).alias("session_id")))
 
 
 def _visits_sql(pause: str) -> str:

@@ -66,3 +66,13 @@ def test_events_are_scanned_once(spark, sf001):
                 jobs.previous_event_time, jobs.lifecycle_tiers):
         assert scans(job(spark, sf001)) == 1, job.__name__
     assert scans(jobs.box_outliers(spark, sf001)) == 2  # the second one returns the rows
+
+
+def test_rebuilt_sessions_shuffle_the_events_twice(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(jobs.rebuild_sessions(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The other two move one row for each shopper and half hour.
+    assert len([line for line in text.splitlines() if "hashpartitioning(" in line]) == 4
