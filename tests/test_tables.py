@@ -144,3 +144,17 @@ def test_the_default_warehouse_folder_serves_a_cluster_too(caplog):
     session = SimpleNamespace(conf={"spark.sql.warehouse.dir": root}, sparkContext=SimpleNamespace(master="spark://host:7077"))
     assert warehouse_root(session) == root
     assert "have to share" in caplog.text
+
+
+def test_a_cluster_without_a_named_warehouse_keeps_tables_in_its_shared_folder():
+    # Made-up sessions, with the folder that Spark takes when none is named and with a named one.
+    def root(master, folder):
+        conf = {"spark.sql.warehouse.dir": folder, "spark.checkpoint.dir": "hdfs://store/shared/"}
+        return warehouse_root(SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master)))
+
+    default = f"file:{os.getcwd()}/spark-warehouse"
+    for master in ("spark://host:7077", "yarn", "local-cluster[3,2,1024]"):
+        assert root(master, default) == "hdfs://store/shared/warehouse"
+        assert root(master, "hdfs://store/tables") == "hdfs://store/tables"
+    for master in ("local", "local[4]"):
+        assert root(master, default) == default
